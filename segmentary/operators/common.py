@@ -1,0 +1,20 @@
+"""Small helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (catalogue, playbook, rule sets, fitted statistics) are broadcast only when their row
+# count is proven to be below this bound; otherwise the join is left to the planner (sort-merge with
+# adaptive skew handling).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count reads at most ``max_rows + 1`` rows, so checking a huge table stays cheap.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
