@@ -83,16 +83,19 @@ def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
         if not 1 <= t.rank <= t.band:
             raise ValueError(f"rank {t.rank} outside 1..{t.band} for key {t.key}")
 
+    per_target = max(1, band_limit // max(1, len(state)))
+    settled = {id(t) for t in state if t.band <= per_target}
     for _ in range(max_rounds):
-        if sum(t.band for t in state) <= band_limit:
+        wide = [t for t in state if id(t) not in settled]
+        if not wide:
             break
-        wide = [t for t in state if t.band > max(1, band_limit // max(1, len(state)))]
         brackets = _targets_frame(spark, values, key_cols, value_col, wide)
         banded = _in_band(values, key_cols, value_col, brackets).filter("_band")
         probs = [i / grid for i in range(grid + 1)]
         proposals = banded.groupBy(*key_cols, "_target").agg(
             F.percentile_approx(value_col, probs, 4 * grid).alias("_q")).collect()
         by_target = {(tuple(r[c] for c in key_cols), r["_target"]): r["_q"] for r in proposals}
+        previous = {id(t): (t.lo, t.hi, t.below, t.band) for t in wide}
         for t in wide:
             q = by_target[(t.key, t.tid)]
             local = t.rank - t.below
@@ -105,15 +108,26 @@ def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
         by_target = {(tuple(r[c] for c in key_cols), r["_target"]): (r["below"], r["band"]) for r in counted}
         for t in wide:
             below, band = by_target.get((t.key, t.tid), (0, 0))
+            old_lo, old_hi, old_below, old_band = previous[id(t)]
             if not below < t.rank <= below + band:
-                raise RuntimeError("approximate bracket missed its rank; this indicates a bug")
+                # The proposal missed (approximation error); keep the previous bracket and settle.
+                t.lo, t.hi, t.below, t.band = old_lo, old_hi, old_below, old_band
+                settled.add(id(t))
+                continue
             t.below, t.band = below, band
+            # A bracket made of one value, or one that no longer shrinks (a few heavily tied values),
+            # has a small histogram: settle it.
+            if band <= per_target or t.lo == t.hi or band > old_band // 2:
+                settled.add(id(t))
     else:
         raise RuntimeError("order statistics did not converge")
 
     brackets = _targets_frame(spark, values, key_cols, value_col, state)
-    hist = (_in_band(values, key_cols, value_col, brackets).filter("_band")
-            .groupBy(*key_cols, "_target", value_col).count().collect())
+    hist_df = (_in_band(values, key_cols, value_col, brackets).filter("_band")
+               .groupBy(*key_cols, "_target", value_col).count())
+    hist = hist_df.limit(8 * band_limit + 1).collect()
+    if len(hist) > 8 * band_limit:
+        raise RuntimeError("value histogram too large to read; raise band_limit or use approximate quantiles")
     buckets: dict[tuple, list] = {}
     for r in hist:
         buckets.setdefault((tuple(r[c] for c in key_cols), r["_target"]), []).append((r[value_col], r["count"]))

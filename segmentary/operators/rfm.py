@@ -38,8 +38,23 @@ def rfm_from_days(days: DataFrame, report_to) -> DataFrame:
 
 
 def rfm_table(clean: DataFrame, report_to) -> DataFrame:
-    """One row per non-null customer of the clean lines: ``customer_id, recency, frequency, monetary``."""
-    return rfm_from_days(customer_days(clean), report_to)
+    """One row per non-null customer of the clean lines: ``customer_id, recency, frequency, monetary``.
+
+    One aggregation with a distinct count: Spark combines lines per (customer, day) inside each task and
+    shuffles once by customer, so a hot card reaches the shuffle as at most one row per day and task.
+    """
+    end = F.lit(as_date(report_to))
+    per_customer = clean.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_date"),
+        F.count_distinct("order_date").alias("frequency"),
+        F.sum("amount").alias("total"),
+    )
+    return per_customer.select(
+        "customer_id",
+        F.greatest(F.datediff(end, "last_date"), F.lit(0)).cast("int").alias("recency"),
+        F.col("frequency").cast("bigint").alias("frequency"),
+        money_double("total").alias("monetary"),
+    )
 
 
 def rfm_overview(clean: DataFrame, report_to) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import cleaning, playbook as pb, profiling, reports, rfm as rfm_ops, rules, scoring
+from ..operators import (cleaning, clustering, evaluation, features, playbook as pb, profiling, reports,
+                         rfm as rfm_ops, rules, scoring, silhouette, stats)
 from ..sources import tables
 
 # Standard reporting period of the store, both ends inclusive.
@@ -268,3 +270,193 @@ def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered = reports.segment_order(reports.segment_summary(i.labeled))
     return ordered.select("position", "segment_label", "customer_count", "customer_distribution",
                           "revenue_distribution", "recency_mean", "frequency_mean", "monetary_mean")
+
+
+# ---------------------------------------------------------------- distribution statistics
+
+def metric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histogram (20 bins) of recency, frequency and monetary value."""
+    return stats.histogram(Inputs(spark, data_dir).rfm, stats.RFM_METRICS, bins=20)
+
+
+def metric_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of each metric on a 200-point grid."""
+    return stats.kernel_density(Inputs(spark, data_dir).rfm)
+
+
+def metric_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population skewness of each metric."""
+    return stats.skewness(Inputs(spark, data_dir).rfm)
+
+
+def metric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation matrix in long form."""
+    return stats.correlation_matrix(Inputs(spark, data_dir).rfm)
+
+
+def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics per segment and metric."""
+    return stats.box_stats(Inputs(spark, data_dir).labeled, "segment_label")
+
+
+def metric_joint_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per segment in a 10 x 10 x 10 grid of recency, frequency and monetary value."""
+    return stats.joint_grid(Inputs(spark, data_dir).labeled, stats.RFM_METRICS, "segment_label", bins=10)
+
+
+# ---------------------------------------------------------------- features and clustering
+
+class ClusterRun(Inputs):
+    """Inputs plus the clustering stages (features, scaler, fits), built once per job."""
+
+    k = 4
+    restarts = 10
+    max_iter = 300
+    seed = 42
+
+    @property
+    def log_features(self) -> DataFrame:
+        return self._memo("log_features", lambda: features.log_features(self.rfm))
+
+    @property
+    def scaler(self) -> DataFrame:
+        return self._memo("scaler", lambda: features.fit_robust_scaler(self.log_features))
+
+    @property
+    def scaled(self) -> DataFrame:
+        return self._memo("scaled", lambda: features.apply_robust_scaler(self.log_features, self.scaler).persist())
+
+    @property
+    def fit(self) -> clustering.KMeansFit:
+        return self._memo("fit", lambda: clustering.fit_kmeans(
+            self.scaled, k=self.k, restarts=self.restarts, max_iter=self.max_iter, seed=self.seed))
+
+    @property
+    def fixed_assignments(self) -> DataFrame:
+        """Assignments to the store's reference centroids (a fixed, reviewed set of four)."""
+        return self._memo("fixed", lambda: clustering.assign(
+            self.scaled, clustering.centroids_frame(self.spark, REFERENCE_CENTROIDS)))
+
+    @property
+    def named_clusters(self) -> DataFrame:
+        return self._memo("named", lambda: clustering.cluster_names(self.fixed_assignments, 4))
+
+    @property
+    def clustered_rfm(self) -> DataFrame:
+        return self.named_clusters.join(self.rfm, "customer_id")
+
+
+# Reference centroids (recency_log_scaled, frequency_scaled, monetary_log_scaled), best to worst, used to
+# drive the cluster reports deterministically: 0 Loyal, 1 Regular, 2 At-Risk, 3 Lost.
+REFERENCE_CENTROIDS = [(-0.8, 0.8, 0.6), (0.0, 0.2, 0.1), (0.6, -0.4, -0.3), (1.2, -0.8, -1.0)]
+
+
+def log_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-transformed recency and monetary value, frequency unchanged."""
+    return ClusterRun(spark, data_dir).log_features
+
+
+def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features centred on their median and divided by their IQR (exact quartiles)."""
+    return ClusterRun(spark, data_dir).scaled
+
+
+def robust_scale_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust scaling with approximate quartiles."""
+    run = ClusterRun(spark, data_dir)
+    return features.robust_scale(run.log_features, approx=True)[0]
+
+
+def metric_histogram_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histogram (30 bins) of the scaled features."""
+    return stats.histogram(ClusterRun(spark, data_dir).scaled, features.SCALED, bins=30)
+
+
+def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-Means (k = 4, 10 seeded restarts, up to 300 iterations): cluster and squared distance."""
+    return ClusterRun(spark, data_dir).fit.assignments
+
+
+def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest reference centroid and squared distance per customer."""
+    return ClusterRun(spark, data_dir).fixed_assignments
+
+
+def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster names, best to worst, for the reference-centroid assignment."""
+    return ClusterRun(spark, data_dir).named_clusters
+
+
+def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment-style summary per named cluster."""
+    run = ClusterRun(spark, data_dir)
+    summary = reports.segment_summary(run.clustered_rfm, group_col="cluster")
+    names = run.named_clusters.select("cluster", "cluster_label").distinct()
+    return summary.join(F.broadcast(names), "cluster", "left").select(
+        "cluster", "cluster_label", "customer_count", "customer_distribution", "revenue_distribution",
+        "recency_mean", "frequency_mean", "monetary_mean")
+
+
+def cluster_summary_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detailed summary per named cluster."""
+    return reports.segment_summary_detailed(ClusterRun(spark, data_dir).clustered_rfm, group_col="cluster_label")
+
+
+def cluster_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and percentage per named cluster."""
+    return reports.segment_distribution(ClusterRun(spark, data_dir).clustered_rfm, group_col="cluster_label")
+
+
+def cluster_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics per named cluster and metric."""
+    return stats.box_stats(ClusterRun(spark, data_dir).clustered_rfm, "cluster_label")
+
+
+def cluster_joint_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per named cluster in a 10 x 10 x 10 grid of the scaled features."""
+    run = ClusterRun(spark, data_dir)
+    grid_input = run.scaled.join(run.named_clusters, "customer_id")
+    return stats.joint_grid(grid_input, features.SCALED, "cluster_label", bins=10,
+                            names=["recency_bin", "frequency_bin", "monetary_bin"])
+
+
+def segment_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How rule segments and named clusters overlap."""
+    run = ClusterRun(spark, data_dir)
+    return reports.crosstab(run.labeled, run.named_clusters)
+
+
+def _silhouette_of_segments(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    run = ClusterRun(spark, data_dir)
+    return silhouette.silhouettes(run.scaled, run.labeled.select("customer_id", "segment_label"),
+                                  ["segment_label"], mode=mode)
+
+
+def silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Euclidean silhouette of the rule segments (all pairs, computed block by block)."""
+    return _silhouette_of_segments(spark, data_dir, "exact").select("silhouette", "customers", "groups")
+
+
+def silhouette_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of the rule segments estimated from 2000 hash-chosen customers scored against all."""
+    return _silhouette_of_segments(spark, data_dir, "sampled").select(
+        "silhouette", F.col("scored").alias("sample_size"), "customers")
+
+
+def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of the rule segments with squared Euclidean distance (linear time)."""
+    return _silhouette_of_segments(spark, data_dir, "squared").select("silhouette", "customers", "groups")
+
+
+def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule segments against reference-centroid clusters: groups, silhouette and the better method."""
+    run = ClusterRun(spark, data_dir)
+    labels = run.labeled.select("customer_id", F.col("segment_label").alias("rules")).join(
+        run.fixed_assignments.select("customer_id", F.col("cluster").alias("kmeans")), "customer_id")
+    return evaluation.compare_methods(run.scaled, labels, ["rules", "kmeans"])
+
+
+def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia and sampled silhouette for every k from 2 to 10 (three restarts per k)."""
+    run = ClusterRun(spark, data_dir)
+    return evaluation.kmeans_sweep(run.scaled, range(2, 11), restarts=3, seed=run.seed, silhouette_mode="sampled")
