@@ -8,12 +8,16 @@ store's standard reporting period; pass another window to the building blocks fo
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (cleaning, clustering, evaluation, features, playbook as pb, profiling, reports,
+from ..operators import (cleaning, clustering, evaluation, features, history, playbook as pb, profiling, reports,
                          rfm as rfm_ops, rules, scoring, silhouette, stats)
+from ..session import work_path
+from ..sources import csv as csv_io
+from . import workflows
 from ..sources import tables
 
 # Standard reporting period of the store, both ends inclusive.
@@ -460,3 +464,79 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and sampled silhouette for every k from 2 to 10 (three restarts per k)."""
     run = ClusterRun(spark, data_dir)
     return evaluation.kmeans_sweep(run.scaled, range(2, 11), restarts=3, seed=run.seed, silhouette_mode="sampled")
+
+
+# ---------------------------------------------------------------- history
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between segments from 2023 to 2024 (each year segmented on its own)."""
+    i = Inputs(spark, data_dir)
+    return history.segment_migration(i.purchases, i.catalogue, (dt.date(2023, 1, 1), dt.date(2023, 12, 31)),
+                                     (dt.date(2024, 1, 1), dt.date(2024, 12, 31)))
+
+
+def monthly_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment sizes and revenue at every month end of the reporting period."""
+    i = Inputs(spark, data_dir)
+    return history.monthly_segment_snapshots(i.purchases, i.catalogue, i.date_from, i.date_to)
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts of the raw purchases and catalogue."""
+    return profiling.data_quality_report(tables.raw_table(spark, data_dir, "purchases"),
+                                         tables.raw_table(spark, data_dir, "catalogue"), REPORT_FROM, REPORT_TO)
+
+
+# ---------------------------------------------------------------- end-to-end runs and exports
+
+def _out_dir(spark: SparkSession, name: str) -> str:
+    return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def segment_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full segmentation run with written outputs; returns the ordered segment summary as written."""
+    i = Inputs(spark, data_dir)
+    run = workflows.segment_report(i.purchases, i.catalogue, _out_dir(spark, "segment-report"),
+                                   i.date_from, i.date_to)
+    return run.summary
+
+
+def segment_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full export run; returns the customer export as read back from its CSV files."""
+    i = Inputs(spark, data_dir)
+    run = workflows.segment_export(tables.raw_table(spark, data_dir, "purchases"),
+                                   tables.raw_table(spark, data_dir, "catalogue"), i.purchases, i.catalogue,
+                                   _out_dir(spark, "segment-export"), dt.date.today(), i.date_from, i.date_to)
+    return run.summary
+
+
+def export_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled customers exported to a dated CSV and read back."""
+    path = csv_io.export_customer_segments(Inputs(spark, data_dir).labeled, _out_dir(spark, "customers"),
+                                           dt.date.today())
+    return csv_io.read_export(spark, path, csv_io.CUSTOMER_EXPORT_SCHEMA)
+
+
+def export_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detailed segment summary exported to one dated CSV file and read back."""
+    path = csv_io.export_segment_summary(segment_summary_detailed(spark, data_dir), _out_dir(spark, "summary"),
+                                         dt.date.today())
+    return csv_io.read_export(spark, path, csv_io.SUMMARY_EXPORT_SCHEMA)
+
+
+def cluster_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clustering evaluation; returns the comparison of rule segments and the fitted clusters."""
+    run = ClusterRun(spark, data_dir)
+    result = workflows.cluster_evaluation(run.rfm, run.labeled)
+    return result["comparison"]
+
+
+def kmeans_predict_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters learned on 2023 customers, applied to 2024 customers."""
+    i = Inputs(spark, data_dir)
+    clean = cleaning.clean_transactions(i.purchases, i.catalogue, dt.date(2023, 1, 1), dt.date(2024, 12, 31))
+    periods = history.rfm_for_periods(clean, [("train", dt.date(2023, 1, 1), dt.date(2023, 12, 31)),
+                                              ("new", dt.date(2024, 1, 1), dt.date(2024, 12, 31))]).persist()
+    train = periods.filter(F.col("period") == "train").drop("period")
+    new = periods.filter(F.col("period") == "new").drop("period")
+    return workflows.predict_new_customers(train, new)[0]

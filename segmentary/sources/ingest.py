@@ -1,0 +1,150 @@
+"""Restart-safe loading of purchase upload files into a validated purchase-lines table.
+
+Every landed file is loaded exactly once. Loaded lines, quarantined lines and the ledger of loaded files
+are all partitioned by a key derived from the file path and written with dynamic partition overwrite,
+so re-running a file (after a crash between the data write and the ledger write) replaces its own
+output instead of duplicating it. Files are taken in arrival order (modification time, then path).
+"""
+
+from __future__ import annotations
+
+import hashlib
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.dates import parse_day_month_year
+from ..operators.cleaning import FLAG_COLUMNS, catalogue_lookup
+from ..sources.tables import CATALOGUE_COLUMNS, PURCHASES_SCHEMA
+
+LOADED_COLUMNS = ["customer_id", "order_date", "product_id", "quantity", "product_name", "product_price",
+                  "product_category", "amount", "received_at", "source_file"]
+
+
+@dataclass
+class IngestRun:
+    files: list[str]
+    counts: DataFrame      # file, loaded, rejected
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def list_landed_files(spark: SparkSession, landing: str) -> list[tuple[int, str]]:
+    """``(modification time, path)`` of every data file below ``landing`` (hidden files skipped)."""
+    fs, jvm = _fs(spark, landing)
+    root = jvm.org.apache.hadoop.fs.Path(landing)
+    if not fs.exists(root):
+        return []
+    it = fs.listFiles(root, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        out.append((st.getModificationTime(), normalise(st.getPath().toString())))
+    return sorted(out)
+
+
+def normalise(path: str) -> str:
+    """One spelling per local path (``file:/x`` and ``file:///x`` both become ``/x``)."""
+    return re.sub(r"^file:/+", "/", path)
+
+
+def file_key(path: str) -> str:
+    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+
+
+class PurchaseIngest:
+    """Loads new files of ``landing`` into ``table_dir`` (``lines``, ``quarantine``, ``ledger``)."""
+
+    def __init__(self, spark: SparkSession, landing: str, table_dir: str, catalogue: DataFrame):
+        self.spark = spark
+        self.landing = landing
+        self.base = table_dir.rstrip("/")
+        self.catalogue = catalogue
+
+    def _read(self, name: str) -> DataFrame | None:
+        fs, jvm = _fs(self.spark, self.base)
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.base}/{name}")):
+            return None
+        return self.spark.read.parquet(f"{self.base}/{name}")
+
+    def loaded_files(self) -> set[str]:
+        ledger = self._read("ledger")
+        return set() if ledger is None else {r["file"] for r in ledger.select("file").collect()}
+
+    def pending(self) -> list[str]:
+        done = self.loaded_files()
+        return [p for _, p in list_landed_files(self.spark, self.landing) if p not in done]
+
+    def run(self, max_files: int | None = None) -> IngestRun:
+        """Load the next ``max_files`` new files (all when None); returns per-file counts."""
+        files = self.pending()
+        if max_files is not None:
+            files = files[:max_files]
+        if not files:
+            return IngestRun([], self.spark.createDataFrame([], "file string, loaded long, rejected long"))
+        raw = self.spark.read.schema(PURCHASES_SCHEMA).parquet(*files).withColumn(
+            "_path", F.regexp_replace(F.url_decode(F.input_file_name()), "^file:/+", "/"))
+        keys = self.spark.createDataFrame([(p, file_key(p)) for p in files], "_path string, _file_key string")
+        raw = raw.join(F.broadcast(keys), "_path", "inner")
+        cat = catalogue_lookup(self.catalogue.select(*CATALOGUE_COLUMNS))
+        parsed = raw.withColumn("order_date", parse_day_month_year("order_date_text"))
+        joined = parsed.join(cat, "product_id", "left").withColumn(
+            "amount", F.col("quantity") * F.col("product_price"))
+        flags = joined.select(
+            "*",
+            F.col("order_date").isNull().alias("bad_date"),
+            F.lit(False).alias("outside_window"),
+            F.col("product_name").isNull().alias("missing_name"),
+            F.col("amount").isNull().alias("null_amount"),
+            F.coalesce(F.col("amount") <= 0, F.lit(False)).alias("non_positive_amount"),
+        ).withColumn("loaded", ~(F.col("bad_date") | F.col("missing_name") | F.col("null_amount")
+                                 | F.col("non_positive_amount"))).persist()
+        try:
+            writer = dict(partitionOverwriteMode="dynamic")
+            flags.filter("loaded").select(*LOADED_COLUMNS, "_file_key").write.mode("overwrite") \
+                .options(**writer).partitionBy("_file_key").parquet(f"{self.base}/lines")
+            flags.filter("NOT loaded").select(
+                "customer_id", "order_date_text", "product_id", "quantity", "received_at", "source_file",
+                "product_name", "amount", *FLAG_COLUMNS, "_file_key").write.mode("overwrite") \
+                .options(**writer).partitionBy("_file_key").parquet(f"{self.base}/quarantine")
+            counts = flags.groupBy("_path", "_file_key").agg(
+                F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("rejected"))
+            all_files = keys.join(counts, ["_path", "_file_key"], "left").select(
+                F.col("_path").alias("file"), "_file_key",
+                F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
+                F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"))
+            all_files.write.mode("overwrite").options(**writer).partitionBy("_file_key").parquet(
+                f"{self.base}/ledger")
+        finally:
+            flags.unpersist()
+        ledger = self.spark.read.parquet(f"{self.base}/ledger")
+        return IngestRun(files, ledger.filter(F.col("file").isin(files)).select("file", "loaded", "rejected"))
+
+    def run_all(self, max_files_per_run: int | None = None) -> list[IngestRun]:
+        runs = []
+        while True:
+            r = self.run(max_files_per_run)
+            if not r.files:
+                return runs
+            runs.append(r)
+
+    def lines(self) -> DataFrame:
+        df = self._read("lines")
+        if df is None:
+            return self.spark.createDataFrame(
+                [], "customer_id long, order_date date, product_id long, quantity decimal(12,3), "
+                    "product_name string, product_price decimal(14,4), product_category string, "
+                    "amount decimal(27,7), received_at timestamp, source_file string")
+        return df.select(*LOADED_COLUMNS)
+
+    def quarantine(self) -> DataFrame | None:
+        return self._read("quarantine")
