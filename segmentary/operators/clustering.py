@@ -8,6 +8,7 @@ names are stable across fits. Assignment to a centroid table is a plain projecti
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -64,7 +65,7 @@ def assign(scaled: DataFrame, centroids: DataFrame, max_centroids: int = 1000) -
 
 
 def fit_kmeans(scaled: DataFrame, k: int = 4, restarts: int = 10, max_iter: int = 300, seed: int = 42,
-               partitions: int | None = None) -> KMeansFit:
+               partitions: int | None = None, parallel_fits: int = 4) -> KMeansFit:
     """Best of ``restarts`` seeded MLlib fits (seeds ``seed .. seed + restarts - 1``).
 
     The input is partitioned and sorted by customer id first, so a seed gives the same fit on every run.
@@ -79,13 +80,17 @@ def fit_kmeans(scaled: DataFrame, k: int = 4, restarts: int = 10, max_iter: int
         n = vectors.count()
         if n < k:
             raise ValueError(f"{n} customers cannot form {k} clusters")
-        best_model, best_cost, best_seed = None, None, None
-        for s in range(seed, seed + restarts):
+
+        def one_fit(s: int):
             model = KMeans(k=k, maxIter=max_iter, seed=s, tol=0.0, initMode="k-means||",
                            featuresCol="features", predictionCol="_raw").fit(vectors)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best_model, best_cost, best_seed = model, cost, s
+            return model.summary.trainingCost, s, model
+
+        # Restarts are independent: they run as concurrent Spark jobs submitted from driver threads, so
+        # the cluster stays busy while each fit's many short iterations wait on the driver.
+        with ThreadPoolExecutor(max_workers=max(1, min(restarts, parallel_fits))) as pool:
+            fits = list(pool.map(one_fit, range(seed, seed + restarts)))
+        best_cost, best_seed, best_model = min(fits, key=lambda x: (x[0], x[1]))
         centers = [tuple(float(x) for x in c) for c in best_model.clusterCenters()]
         order = sorted(range(len(centers)), key=lambda i: -centroid_score(*centers[i]))
         first = assign(vectors, centroids_frame(spark, [centers[i] for i in order]))

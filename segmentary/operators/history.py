@@ -60,7 +60,7 @@ def segment_migration(purchases: DataFrame, catalogue: DataFrame, first: tuple,
     hi = max(as_date(first[1]), as_date(second[1]))
     clean = clean_transactions(purchases, catalogue, lo, hi)
     rfm = rfm_for_periods(clean, [("p1", as_date(first[0]), as_date(first[1])),
-                                  ("p2", as_date(second[0]), as_date(second[1]))])
+                                  ("p2", as_date(second[0]), as_date(second[1]))]).persist()
     labeled = label_segments(quartile_scores(rfm, ["period"]), rules)
     per_customer = labeled.groupBy("customer_id").agg(
         F.max(F.when(F.col("period") == "p1", F.col("segment_label"))).alias("from_label"),
