@@ -39,3 +39,25 @@ def no_negative_zero(c: Column | str) -> Column:
     """Replace -0.0 by 0.0 so that equal results hash equally."""
     col = _col(c)
     return F.when(col == 0, F.lit(0.0)).otherwise(col)
+
+
+def ratio_half_even(num: Column | str, den: Column | str, scale: int) -> Column:
+    """``num / den`` rounded half to even at ``scale`` decimals, exactly, as DOUBLE.
+
+    ``num`` and ``den`` must be non-negative whole numbers (counts, sums of days, sums of cents). Integer
+    division avoids the double rounding of a decimal average followed by a second rounding.
+    """
+    n = _col(num).cast("decimal(38,0)") * F.lit(10 ** scale).cast("decimal(38,0)")
+    d = _col(den).cast("decimal(38,0)")
+    quotient = F.floor(F.try_divide(n, d)).cast("decimal(38,0)")
+    # try_divide rounds; correct the quotient so that 0 <= remainder < d.
+    quotient = F.when(quotient * d > n, quotient - 1).otherwise(quotient)
+    quotient = F.when((quotient + 1) * d <= n, quotient + 1).otherwise(quotient)
+    rem = n - quotient * d
+    up = F.when(rem * 2 > d, 1).when((rem * 2 == d) & (F.pmod(quotient, F.lit(2)) == 1), 1).otherwise(0)
+    return F.when(d > 0, ((quotient + up) / F.lit(10 ** scale)).cast("double"))
+
+
+def cents(c: Column | str) -> Column:
+    """A two-decimal amount as a whole number of cents."""
+    return (_col(c).cast(MONEY) * F.lit(100)).cast("decimal(38,0)")

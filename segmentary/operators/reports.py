@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numeric import MONEY, pct
+from ..functions.numeric import MONEY, cents, pct, ratio_half_even
 from .ranking import BAND_LIMIT, interpolated_quantiles
 from .rules import BUSINESS_ORDER
 
@@ -30,9 +30,10 @@ def segment_summary(labeled: DataFrame, group_col: str = "segment_label") -> Dat
     agg = labeled.rollup(group_col).agg(
         F.count_distinct("customer_id").alias("customer_count"),
         F.sum(F.col("monetary").cast(MONEY)).alias("_revenue"),
-        F.avg(F.col("recency").cast("decimal(20,0)")).alias("_r"),
-        F.avg(F.col("frequency").cast("decimal(20,0)")).alias("_f"),
-        F.avg(F.col("monetary").cast(MONEY)).alias("_m"),
+        F.sum(F.col("recency").cast("decimal(38,0)")).alias("_r"),
+        F.sum(F.col("frequency").cast("decimal(38,0)")).alias("_f"),
+        F.sum(cents("monetary")).alias("_m"),
+        F.count("monetary").alias("_n"),
         F.grouping(group_col).alias("_total"),
     )
     with_totals = agg.withColumn(
@@ -43,9 +44,9 @@ def segment_summary(labeled: DataFrame, group_col: str = "segment_label") -> Dat
         F.col("customer_count").cast("bigint"),
         pct("customer_count", "_all_customers").alias("customer_distribution"),
         pct("_revenue", "_all_revenue").alias("revenue_distribution"),
-        F.bround("_r", 1).cast("double").alias("recency_mean"),
-        F.bround("_f", 1).cast("double").alias("frequency_mean"),
-        F.bround("_m", 1).cast("double").alias("monetary_mean"),
+        ratio_half_even("_r", "_n", 1).alias("recency_mean"),
+        ratio_half_even("_f", "_n", 1).alias("frequency_mean"),
+        ratio_half_even("_m", F.col("_n") * 100, 1).alias("monetary_mean"),
     )
 
 
@@ -77,20 +78,21 @@ def segment_summary_detailed(labeled: DataFrame, group_col: str = "segment_label
     """
     agg = labeled.groupBy(group_col).agg(
         F.count("*").alias("customer_count"),
-        F.avg(F.col("recency").cast("decimal(20,0)")).alias("_r"),
-        F.avg(F.col("frequency").cast("decimal(20,0)")).alias("_f"),
-        F.avg(F.col("monetary").cast(MONEY)).alias("_m"),
+        F.sum(F.col("recency").cast("decimal(38,0)")).alias("_r"),
+        F.sum(F.col("frequency").cast("decimal(38,0)")).alias("_f"),
+        F.sum(cents("monetary")).alias("_m"),
+        F.count("monetary").alias("_n"),
         F.sum(F.col("monetary").cast(MONEY)).alias("_rev"),
     )
     medians = _median_table(labeled, group_col, approx, accuracy, band_limit)
     joined = agg.join(F.broadcast(medians), group_col, "left")
     rounded = joined.select(
         group_col, F.col("customer_count").cast("bigint"),
-        F.bround("_r", 2).cast("double").alias("recency_mean"),
+        ratio_half_even("_r", "_n", 2).alias("recency_mean"),
         F.bround(F.col("recency_median").cast("decimal(38,4)"), 2).cast("double").alias("recency_median"),
-        F.bround("_f", 2).cast("double").alias("frequency_mean"),
+        ratio_half_even("_f", "_n", 2).alias("frequency_mean"),
         F.bround(F.col("frequency_median").cast("decimal(38,4)"), 2).cast("double").alias("frequency_median"),
-        F.bround("_m", 2).cast("double").alias("monetary_mean"),
+        ratio_half_even("_m", F.col("_n") * 100, 2).alias("monetary_mean"),
         F.bround(F.col("monetary_median").cast("decimal(38,4)"), 2).cast("double").alias("monetary_median"),
         F.bround("_rev", 2).alias("_rev2"),
     )
