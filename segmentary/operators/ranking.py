@@ -73,6 +73,10 @@ def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
     """
     if not targets:
         return {}
+    if not key_cols:
+        inner = order_statistics(values.withColumn("_all", F.lit(0)), ["_all"], value_col,
+                                 [((0,), tid, rank) for _, tid, rank in targets], band_limit, grid, max_rounds)
+        return {((), tid): v for ((_, tid), v) in inner.items()}
     spark = values.sparkSession
     values = values.select(*key_cols, value_col)
     state = [_Target(tuple(k), tid, rank) for k, tid, rank in targets]
@@ -117,7 +121,7 @@ def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
             t.below, t.band = below, band
             # A bracket made of one value, or one that no longer shrinks (a few heavily tied values),
             # has a small histogram: settle it.
-            if band <= per_target or t.lo == t.hi or band > old_band // 2:
+            if band <= per_target or t.lo == t.hi or band * 10 > old_band * 9:
                 settled.add(id(t))
     else:
         raise RuntimeError("order statistics did not converge")
