@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from .features import SCALED
 
+ROWS_PER_PARTITION = 200_000
+
 # Names of the four clusters, best to worst, when k = 4.
 FOUR_CLUSTER_NAMES = ["Loyal", "Regular", "At-Risk", "Lost"]
 
@@ -65,19 +67,21 @@ def assign(scaled: DataFrame, centroids: DataFrame, max_centroids: int = 1000) -
 
 
 def fit_kmeans(scaled: DataFrame, k: int = 4, restarts: int = 10, max_iter: int = 300, seed: int = 42,
-               partitions: int | None = None, parallel_fits: int = 4) -> KMeansFit:
+               partitions: int | None = None, parallel_fits: int = 10) -> KMeansFit:
     """Best of ``restarts`` seeded MLlib fits (seeds ``seed .. seed + restarts - 1``).
 
     The input is partitioned and sorted by customer id first, so a seed gives the same fit on every run.
     The returned centroids are the means of the final members, renumbered best to worst.
     """
     spark = scaled.sparkSession
-    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = scaled.count()
+    # Partitions follow the customer count (about ROWS_PER_PARTITION each): every Lloyd iteration is a
+    # job over all partitions, so tiny partitions only add task overhead while large inputs still spread.
+    n_parts = partitions or max(1, -(-n // ROWS_PER_PARTITION))
     vectors = VectorAssembler(inputCols=SCALED, outputCol="features").transform(
         scaled.repartitionByRange(n_parts, "customer_id").sortWithinPartitions("customer_id")
     ).select("customer_id", *SCALED, "features").persist()
     try:
-        n = vectors.count()
         if n < k:
             raise ValueError(f"{n} customers cannot form {k} clusters")
 
