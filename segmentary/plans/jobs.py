@@ -17,7 +17,7 @@ from ..operators import (cleaning, clustering, evaluation, features, history, pl
                          rfm as rfm_ops, rules, scoring, silhouette, stats)
 from ..session import work_path
 from ..sources import csv as csv_io
-from . import workflows
+from . import side, workflows
 from ..sources import tables
 
 # Standard reporting period of the store, both ends inclusive.
@@ -78,8 +78,10 @@ def rename_positional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase line with its parsed date (NULL when invalid)."""
-    return cleaning.parse_dates(tables.read_purchases(spark, data_dir))
+    """Every purchase line with its parsed date (NULL when invalid); the invalid-date count is recorded."""
+    parsed = cleaning.parse_dates(tables.read_purchases(spark, data_dir))
+    side.record_table(spark, "parse_dates", "invalid_dates", cleaning.count_invalid_dates(parsed))
+    return parsed
 
 
 def filter_report_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +105,11 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every joined line removed by cleaning, with its reasons."""
+    """Every joined line removed by cleaning, with its reasons, written as its own table and read back."""
     i = Inputs(spark, data_dir)
-    return cleaning.quarantine_lines(i.purchases, i.catalogue, i.date_from, i.date_to)
+    path = f"{_out_dir(spark, 'quarantine')}/quarantine"
+    cleaning.quarantine_lines(i.purchases, i.catalogue, i.date_from, i.date_to).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,14 +365,18 @@ def log_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features centred on their median and divided by their IQR (exact quartiles)."""
-    return ClusterRun(spark, data_dir).scaled
+    """Features centred on their median and divided by their IQR (exact quartiles); the fit is recorded."""
+    run = ClusterRun(spark, data_dir)
+    side.record_table(spark, "robust_scale", "scaler", run.scaler)
+    return run.scaled
 
 
 def robust_scale_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust scaling with approximate quartiles."""
     run = ClusterRun(spark, data_dir)
-    return features.robust_scale(run.log_features, approx=True)[0]
+    scaled, scaler = features.robust_scale(run.log_features, approx=True)
+    side.record_table(spark, "robust_scale_approx", "scaler", scaler)
+    return scaled
 
 
 def metric_histogram_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,13 +385,21 @@ def metric_histogram_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """K-Means (k = 4, 10 seeded restarts, up to 300 iterations): cluster and squared distance."""
-    return ClusterRun(spark, data_dir).fit.assignments
+    """K-Means (k = 4, 10 seeded restarts, up to 300 iterations): cluster and squared distance.
+
+    The chosen fit's centroids and inertia are recorded as side tables.
+    """
+    fit = ClusterRun(spark, data_dir).fit
+    side.record_table(spark, "kmeans_clusters", "centroids", fit.centroids)
+    side.record_value(spark, "kmeans_clusters", "inertia", fit.inertia)
+    return fit.assignments
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest reference centroid and squared distance per customer."""
-    return ClusterRun(spark, data_dir).fixed_assignments
+    """Nearest reference centroid and squared distance per customer; the inertia is recorded."""
+    assigned = ClusterRun(spark, data_dir).fixed_assignments.persist()
+    side.record_table(spark, "kmeans_assign", "inertia", assigned.agg(F.sum("sq_distance").alias("inertia")))
+    return assigned
 
 
 def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
