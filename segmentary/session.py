@@ -29,18 +29,25 @@ def build_session(master: str = "local[*]", app_name: str = "segmentary", shuffl
     return spark
 
 
+_PRIVATE_DIRS: dict[int, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is always honoured. When it is unset (a local
-    session, tests) a fresh private folder is created and registered once for the session.
+    On a cluster this setting names shared storage and is always honoured. Only when it is unset (a
+    local session, tests) is a private folder created, once per Spark context, and registered as the
+    context's checkpoint folder; the setting itself is never changed.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="segmentary-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+        key = id(sc._jsc)
+        if key not in _PRIVATE_DIRS:
+            _PRIVATE_DIRS[key] = tempfile.mkdtemp(prefix="segmentary-ckpt-")
+        configured = _PRIVATE_DIRS[key]
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     return configured
 
 
