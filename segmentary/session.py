@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "segmentary", shuffle_partitions: int = 8,
@@ -54,13 +54,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder, for intermediate tables that must survive executor loss."""
     return os.path.join(checkpoint_dir(spark), *parts)
-
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
-
-    Used where a result must stay identical across re-evaluations (for example after a sampled range
-    partitioning) and must survive the loss of executors.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -1,9 +1,11 @@
 """Restart-safe loading of purchase upload files into a validated purchase-lines table.
 
-Every landed file is loaded exactly once. Loaded lines, quarantined lines and the ledger of loaded files
-are all partitioned by a key derived from the file path and written with dynamic partition overwrite,
-so re-running a file (after a crash between the data write and the ledger write) replaces its own
-output instead of duplicating it. Files are taken in arrival order (modification time, then path).
+Every landed file is loaded exactly once. New files are taken in arrival order (modification time, then
+path) and loaded in runs. A run's id is derived from its file list; the run first writes a manifest of
+its files, then its loaded lines, quarantined lines and per-file counts (each into ``run=<id>`` folders,
+overwritten if they exist), and finally a ledger entry that commits it. A run interrupted before its
+ledger entry is redone with exactly the same files on the next start, so no line is lost or doubled, and
+the number of output folders grows with runs, not with files.
 """
 
 from __future__ import annotations
@@ -57,12 +59,8 @@ def normalise(path: str) -> str:
     return re.sub(r"^file:/+", "/", path)
 
 
-def file_key(path: str) -> str:
-    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-
-
 class PurchaseIngest:
-    """Loads new files of ``landing`` into ``table_dir`` (``lines``, ``quarantine``, ``ledger``)."""
+    """Loads new files of ``landing`` into ``table_dir`` (``lines``, ``quarantine``, ``counts``, ``ledger``)."""
 
     def __init__(self, spark: SparkSession, landing: str, table_dir: str, catalogue: DataFrame):
         self.spark = spark
@@ -70,31 +68,65 @@ class PurchaseIngest:
         self.base = table_dir.rstrip("/")
         self.catalogue = catalogue
 
-    def _read(self, name: str) -> DataFrame | None:
+    def _exists(self, name: str) -> bool:
         fs, jvm = _fs(self.spark, self.base)
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.base}/{name}")):
-            return None
-        return self.spark.read.parquet(f"{self.base}/{name}")
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.base}/{name}"))
 
-    def loaded_files(self) -> set[str]:
+    def _read(self, name: str) -> DataFrame | None:
+        return self.spark.read.parquet(f"{self.base}/{name}") if self._exists(name) else None
+
+    def _committed_runs(self) -> set[str]:
         ledger = self._read("ledger")
-        return set() if ledger is None else {r["file"] for r in ledger.select("file").collect()}
+        return set() if ledger is None else {r["run"] for r in ledger.select("run").distinct().collect()}
+
+    def loaded_files(self) -> set[str]:
+        manifests = self._read("manifests")
+        if manifests is None:
+            return set()
+        committed = self._committed_runs()
+        return {r["file"] for r in manifests.select("run", "file").collect() if r["run"] in committed}
+
+    def _unfinished_run(self) -> tuple[str, list[str]] | None:
+        manifests = self._read("manifests")
+        if manifests is None:
+            return None
+        committed = self._committed_runs()
+        open_runs: dict[str, list[str]] = {}
+        for r in manifests.select("run", "file").collect():
+            if r["run"] not in committed:
+                open_runs.setdefault(r["run"], []).append(r["file"])
+        if not open_runs:
+            return None
+        run = sorted(open_runs)[0]
+        return run, sorted(open_runs[run])
 
     def pending(self) -> list[str]:
         done = self.loaded_files()
         return [p for _, p in list_landed_files(self.spark, self.landing) if p not in done]
 
     def run(self, max_files: int | None = None) -> IngestRun:
-        """Load the next ``max_files`` new files (all when None); returns per-file counts."""
-        files = self.pending()
-        if max_files is not None:
-            files = files[:max_files]
-        if not files:
-            return IngestRun([], self.spark.createDataFrame([], "file string, loaded long, rejected long"))
+        """Finish an interrupted run if there is one, else load the next ``max_files`` new files."""
+        unfinished = self._unfinished_run()
+        if unfinished is not None:
+            run_id, files = unfinished
+        else:
+            files = self.pending()
+            if max_files is not None:
+                files = files[:max_files]
+            if not files:
+                return IngestRun([], self.spark.createDataFrame([], "file string, loaded long, rejected long"))
+            run_id = hashlib.sha1("\n".join(sorted(files)).encode("utf-8")).hexdigest()[:20]
+            manifest = self.spark.createDataFrame([(run_id, f) for f in files], "run string, file string")
+            manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.base}/manifests/run={run_id}")
+        self._load(run_id, files)
+        self.spark.createDataFrame([(run_id, len(files))], "run string, files long").coalesce(1).write \
+            .mode("overwrite").parquet(f"{self.base}/ledger/run={run_id}")
+        counts = self.spark.read.parquet(f"{self.base}/counts/run={run_id}")
+        return IngestRun(files, counts.select("file", "loaded", "rejected"))
+
+    def _load(self, run_id: str, files: list[str]) -> None:
         raw = self.spark.read.schema(PURCHASES_SCHEMA).parquet(*files).withColumn(
             "_path", F.regexp_replace(F.url_decode(F.input_file_name()), "^file:/+", "/"))
-        keys = self.spark.createDataFrame([(p, file_key(p)) for p in files], "_path string, _file_key string")
-        raw = raw.join(F.broadcast(keys), "_path", "inner")
         cat = catalogue_lookup(self.catalogue.select(*CATALOGUE_COLUMNS))
         parsed = raw.withColumn("order_date", parse_day_month_year("order_date_text"))
         joined = parsed.join(cat, "product_id", "left").withColumn(
@@ -109,25 +141,21 @@ class PurchaseIngest:
         ).withColumn("loaded", ~(F.col("bad_date") | F.col("missing_name") | F.col("null_amount")
                                  | F.col("non_positive_amount"))).persist()
         try:
-            writer = dict(partitionOverwriteMode="dynamic")
-            flags.filter("loaded").select(*LOADED_COLUMNS, "_file_key").write.mode("overwrite") \
-                .options(**writer).partitionBy("_file_key").parquet(f"{self.base}/lines")
+            flags.filter("loaded").select(*LOADED_COLUMNS).write.mode("overwrite").parquet(
+                f"{self.base}/lines/run={run_id}")
             flags.filter("NOT loaded").select(
                 "customer_id", "order_date_text", "product_id", "quantity", "received_at", "source_file",
-                "product_name", "amount", *FLAG_COLUMNS, "_file_key").write.mode("overwrite") \
-                .options(**writer).partitionBy("_file_key").parquet(f"{self.base}/quarantine")
-            counts = flags.groupBy("_path", "_file_key").agg(
+                "product_name", "amount", *FLAG_COLUMNS).write.mode("overwrite").parquet(
+                f"{self.base}/quarantine/run={run_id}")
+            per_file = flags.groupBy("_path").agg(
                 F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("rejected"))
-            all_files = keys.join(counts, ["_path", "_file_key"], "left").select(
-                F.col("_path").alias("file"), "_file_key",
-                F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
-                F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"))
-            all_files.write.mode("overwrite").options(**writer).partitionBy("_file_key").parquet(
-                f"{self.base}/ledger")
+            listed = self.spark.createDataFrame([(f,) for f in files], "_path string")
+            listed.join(per_file, "_path", "left").select(
+                F.col("_path").alias("file"), F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
+                F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected")).coalesce(1).write \
+                .mode("overwrite").parquet(f"{self.base}/counts/run={run_id}")
         finally:
             flags.unpersist()
-        ledger = self.spark.read.parquet(f"{self.base}/ledger")
-        return IngestRun(files, ledger.filter(F.col("file").isin(files)).select("file", "loaded", "rejected"))
 
     def run_all(self, max_files_per_run: int | None = None) -> list[IngestRun]:
         runs = []
@@ -138,13 +166,16 @@ class PurchaseIngest:
             runs.append(r)
 
     def lines(self) -> DataFrame:
+        """The loaded purchase lines of all committed runs."""
         df = self._read("lines")
         if df is None:
             return self.spark.createDataFrame(
                 [], "customer_id long, order_date date, product_id long, quantity decimal(12,3), "
                     "product_name string, product_price decimal(14,4), product_category string, "
                     "amount decimal(27,7), received_at timestamp, source_file string")
-        return df.select(*LOADED_COLUMNS)
+        committed = list(self._committed_runs())
+        return df.filter(F.col("run").isin(committed)).select(*LOADED_COLUMNS)
 
     def quarantine(self) -> DataFrame | None:
-        return self._read("quarantine")
+        df = self._read("quarantine")
+        return None if df is None else df.filter(F.col("run").isin(list(self._committed_runs()))).drop("run")

@@ -75,9 +75,16 @@ def test_ingest_is_restart_safe(spark, scratch, sf0001):
     run = first.run(5)
     counts = {r["file"]: (r["loaded"], r["rejected"]) for r in run.counts.collect()}
     assert len(counts) == 5 and all(a + b > 0 for a, b in counts.values())
-    # A crash after the data write but before the ledger: the same files are loaded again.
-    PurchaseIngest(spark, landing, os.path.join(scratch, "table"), catalogue)
+    # A crash after the data write but before the ledger entry: the run is redone with the same files.
+    crashed = PurchaseIngest(spark, landing, table, catalogue)
+    nxt = crashed.pending()[:4]
+    import hashlib
+    run_id = hashlib.sha1("\n".join(sorted(nxt)).encode("utf-8")).hexdigest()[:20]
+    spark.createDataFrame([(run_id, f) for f in nxt], "run string, file string").write.parquet(
+        os.path.join(table, "manifests", f"run={run_id}"))
+    crashed._load(run_id, nxt)
     again = PurchaseIngest(spark, landing, table, catalogue)
+    assert again.run(2).files == sorted(nxt)
     again.run_all(max_files_per_run=7)
     again.run(None)
     assert again.pending() == [] and len(again.loaded_files()) == len(files)
