@@ -199,3 +199,23 @@ def catalogue_audit(catalogue: DataFrame) -> DataFrame:
         F.col("repeated_id") | F.col("missing_name") | F.col("missing_price") | F.col("non_positive_price")
         | F.col("missing_id")
     )
+
+
+def parse_date_columns(df: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse day-month-year text in ``columns`` (default: every string column) into dates.
+
+    Returns the table with those columns replaced by dates (NULL when invalid) and a one-row-per-column
+    table of failures: ``column_name, failures`` (non-null texts that did not parse), from one aggregation.
+    """
+    from pyspark.sql import types as T
+
+    cols = columns if columns is not None else [f.name for f in df.schema.fields
+                                                 if isinstance(f.dataType, T.StringType)]
+    parsed = df.select(*[parse_day_month_year(F.col(f"`{c}`")).alias(c) if c in cols else F.col(f"`{c}`")
+                         for c in df.columns])
+    if not cols:
+        return parsed, df.sparkSession.createDataFrame([], "column_name string, failures long")
+    fails = df.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & parse_day_month_year(F.col(f"`{c}`")).isNull())
+                     .alias(f"_f{i}") for i, c in enumerate(cols)])
+    stack = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', _f{i}" for i, c in enumerate(cols))
+    return parsed, fails.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, failures)")

@@ -124,12 +124,28 @@ def segment_headline(detailed: DataFrame, label: str = "Champions") -> DataFrame
 
 
 def segment_order(summary: DataFrame, order: list[str] = BUSINESS_ORDER,
-                  group_col: str = "segment_label") -> DataFrame:
-    """Add ``position`` 1..n: known labels in business order first, others after by label (binary order)."""
-    known = F.array_position(F.array(*[F.lit(s) for s in order]), F.col(group_col))
-    w = Window.orderBy(F.when(known > 0, known).otherwise(F.lit(len(order) + 1)),
-                       F.col(group_col).cast("binary"))
-    return summary.withColumn("position", F.row_number().over(w).cast("int"))
+                  group_col: str = "segment_label", by: str = "business",
+                  size_col: str = "customer_count") -> DataFrame:
+    """Add ``position`` 1..n to a (small) summary.
+
+    ``by="business"``: known labels in business order first, others after by label (binary order);
+    ``"size_asc"`` / ``"size_desc"``: by ``size_col`` (as for bar and pie charts), ties by label;
+    ``"label"``: by the grouping value itself (for example a cluster id).
+    """
+    label = F.col(group_col).cast("binary") if isinstance(summary.schema[group_col].dataType, T.StringType) \
+        else F.col(group_col)
+    if by == "business":
+        known = F.array_position(F.array(*[F.lit(s) for s in order]), F.col(group_col))
+        keys = [F.when(known > 0, known).otherwise(F.lit(len(order) + 1)), label]
+    elif by == "size_asc":
+        keys = [F.col(size_col).asc(), label]
+    elif by == "size_desc":
+        keys = [F.col(size_col).desc(), label]
+    elif by == "label":
+        keys = [label]
+    else:
+        raise ValueError(f"unknown order {by!r}")
+    return summary.withColumn("position", F.row_number().over(Window.orderBy(*keys)).cast("int"))
 
 
 def rfm_code_distribution(scored: DataFrame) -> DataFrame:

@@ -153,3 +153,23 @@ def test_kmeans_recovers_blobs_and_laws(spark):
     assert scores == sorted(scores, reverse=True)
     named = {r["cluster"]: r["cluster_label"] for r in clustering.cluster_names(fit.assignments, 4).collect()}
     assert named == {0: "Loyal", 1: "Regular", 2: "At-Risk", 3: "Lost"}
+
+
+def test_outliers_orders_and_date_columns(spark):
+    from segmentary.operators import cleaning, reports
+    rows = [(i, 1, 1, float(v)) for i, v in enumerate([1, 2, 3, 4, 5, 6, 100])]
+    df = _rfm(spark, rows).withColumn("g", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("a"))
+    out = stats.outlier_customers(df, "g").collect()
+    assert [(r["customer_id"], r["metric"], r["value"]) for r in out] == [(6, "monetary", 100.0)]
+    summary = spark.createDataFrame([("Lost", 5), ("Champions", 2), ("Zeta", 9), ("Loyal", 2)],
+                                    "segment_label string, customer_count long")
+    pos = {by: [r["segment_label"] for r in reports.segment_order(summary, by=by).orderBy("position").collect()]
+           for by in ("business", "size_asc", "size_desc", "label")}
+    assert pos["business"] == ["Champions", "Loyal", "Lost", "Zeta"]
+    assert pos["size_asc"] == ["Champions", "Loyal", "Lost", "Zeta"]
+    assert pos["size_desc"] == ["Zeta", "Lost", "Champions", "Loyal"]
+    # Made-up text columns: one valid date, one impossible date, one missing value.
+    texts = spark.createDataFrame([("5-2-2023", "x"), ("31-02-2023", None)], "a string, b string")
+    parsed, fails = cleaning.parse_date_columns(texts)
+    assert {r["column_name"]: r["failures"] for r in fails.collect()} == {"a": 1, "b": 1}
+    assert [str(r["a"]) for r in parsed.collect()] == ["2023-02-05", "None"]
