@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from urllib.parse import unquote
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,20 +39,17 @@ def _fs(spark: SparkSession, path: str):
 
 
 def list_landed_files(spark: SparkSession, landing: str) -> list[tuple[int, str]]:
-    """``(modification time, path)`` of every data file below ``landing`` (hidden files skipped)."""
+    """``(modification time, path)`` of every data file below ``landing`` (hidden files skipped).
+
+    The listing runs inside Spark's file index (the ``binaryFile`` source with only path and time
+    selected, so no file content is read) and returns in one piece.
+    """
     fs, jvm = _fs(spark, landing)
-    root = jvm.org.apache.hadoop.fs.Path(landing)
-    if not fs.exists(root):
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(landing)):
         return []
-    it = fs.listFiles(root, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        out.append((st.getModificationTime(), normalise(st.getPath().toString())))
-    return sorted(out)
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
+              .select("path", "modificationTime").collect())
+    return sorted((int(r["modificationTime"].timestamp() * 1000), normalise(unquote(r["path"]))) for r in listed)
 
 
 def normalise(path: str) -> str:
