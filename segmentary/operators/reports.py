@@ -195,3 +195,19 @@ def crosstab(left: DataFrame, right: DataFrame, left_col: str = "segment_label",
     return counts.select(left_col, right_col, F.col("customers").cast("bigint"),
                          pct("customers", F.sum("customers").over(Window.partitionBy(left_col)))
                          .alias("pct_of_segment"))
+
+
+def segment_value_trend(clean: DataFrame, labeled: DataFrame) -> DataFrame:
+    """Per current segment and purchase month: revenue (2 dp), active customers and lines.
+
+    Shows whether the customers now in a segment have been spending more or less over time. Lines are
+    combined per (customer, month) before the join to the labels, so a hot card adds one row per month.
+    """
+    per_customer = clean.filter(F.col("customer_id").isNotNull()).groupBy(
+        "customer_id", F.date_trunc("month", "order_date").cast("date").alias("month")).agg(
+        F.count("*").alias("_lines"), F.sum("amount").alias("_amount"))
+    joined = per_customer.join(labeled.select("customer_id", "segment_label"), "customer_id", "inner")
+    agg = joined.groupBy("segment_label", "month").agg(
+        F.sum("_amount").alias("_rev"), F.count("*").alias("active_customers"), F.sum("_lines").alias("lines"))
+    return agg.select("segment_label", "month", F.bround("_rev", 2).cast("double").alias("revenue"),
+                      F.col("active_customers").cast("bigint"), F.col("lines").cast("bigint"))

@@ -556,3 +556,9 @@ def kmeans_predict_new(spark: SparkSession, data_dir: str) -> DataFrame:
     train = periods.filter(F.col("period") == "train").drop("period")
     new = periods.filter(F.col("period") == "new").drop("period")
     return workflows.predict_new_customers(train, new)[0]
+
+
+def segment_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, active customers and lines of each current segment over the reporting period."""
+    i = Inputs(spark, data_dir)
+    return reports.segment_value_trend(i.clean, i.labeled)

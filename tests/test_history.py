@@ -14,3 +14,9 @@ def test_history_and_quality(spark, request, folder):
     assert_same(jobs.segment_migration(spark, data_dir), data_dir, sql.SEGMENT_MIGRATION_SQL)
     assert_same(jobs.monthly_segment_snapshots(spark, data_dir), data_dir, sql.MONTHLY_SNAPSHOTS_SQL)
     assert_same(jobs.data_quality_report(spark, data_dir), data_dir, sql.DATA_QUALITY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_segment_value_trend(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(jobs.segment_value_trend(spark, data_dir), data_dir, sql.SEGMENT_VALUE_TREND_SQL)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from segmentary.operators import clustering, features, silhouette, stats
 
@@ -54,8 +55,7 @@ def test_density_matches_numpy(spark):
 def test_box_stats_match_numpy(spark):
     # Made-up customers: one group with an outlier, one single-member group.
     rows = [(i, 1, 1, float(v)) for i, v in enumerate([1, 2, 3, 4, 5, 6, 100])] + [(99, 1, 1, 7.0)]
-    df = _rfm(spark, rows).withColumn("g", (__import__("pyspark.sql.functions", fromlist=["col"])
-                                            .col("customer_id") == 99).cast("string"))
+    df = _rfm(spark, rows).withColumn("g", (F.col("customer_id") == 99).cast("string"))
     got = {(r["g"], r["metric"]): r for r in stats.box_stats(df, "g").collect()}
     row = got[("false", "monetary")]
     vals = np.array([1, 2, 3, 4, 5, 6, 100.0])
@@ -124,7 +124,7 @@ def test_sampled_silhouette_is_close(spark):
 
 def test_single_group_scores_zero(spark):
     _, _, df = _points(spark)
-    one = df.withColumn("g", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("x"))
+    one = df.withColumn("g", F.lit("x"))
     got = silhouette.silhouettes(one.drop("g"), one.select("customer_id", "g"), ["g"]).collect()[0]
     assert got["silhouette"] == 0.0 and got["groups"] == 1
 
@@ -158,7 +158,7 @@ def test_kmeans_recovers_blobs_and_laws(spark):
 def test_outliers_orders_and_date_columns(spark):
     from segmentary.operators import cleaning, reports
     rows = [(i, 1, 1, float(v)) for i, v in enumerate([1, 2, 3, 4, 5, 6, 100])]
-    df = _rfm(spark, rows).withColumn("g", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("a"))
+    df = _rfm(spark, rows).withColumn("g", F.lit("a"))
     out = stats.outlier_customers(df, "g").collect()
     assert [(r["customer_id"], r["metric"], r["value"]) for r in out] == [(6, "monetary", 100.0)]
     summary = spark.createDataFrame([("Lost", 5), ("Champions", 2), ("Zeta", 9), ("Loyal", 2)],
