@@ -64,24 +64,26 @@ def _in_band(values: DataFrame, key_cols: list[str], value_col: str, brackets: D
 
 def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
                      targets: list[tuple[tuple, int, int]], band_limit: int = BAND_LIMIT,
-                     grid: int = GRID, max_rounds: int = 12) -> dict[tuple[tuple, int], tuple]:
+                     grid: int = GRID, max_rounds: int = 12, sizes: dict | None = None
+                     ) -> dict[tuple[tuple, int], tuple]:
     """Exact value at each target rank.
 
     ``targets`` holds ``(key, target_id, rank)`` with ``1 <= rank <= rows of key``; NULL values must be
-    filtered out beforehand. Returns ``{(key, target_id): (value, count_lt, count_eq)}`` where the counts
+    filtered out beforehand. ``sizes`` (rows per key) may be passed when already known. Returns ``{(key, target_id): (value, count_lt, count_eq)}`` where the counts
     are the rows of the key with a smaller and an equal value.
     """
     if not targets:
         return {}
     if not key_cols:
         inner = order_statistics(values.withColumn("_all", F.lit(0)), ["_all"], value_col,
-                                 [((0,), tid, rank) for _, tid, rank in targets], band_limit, grid, max_rounds)
+                                 [((0,), tid, rank) for _, tid, rank in targets], band_limit, grid, max_rounds,
+                                 None if sizes is None else {(0,): sizes.get((), 0)})
         return {((), tid): v for ((_, tid), v) in inner.items()}
     spark = values.sparkSession
     values = values.select(*key_cols, value_col)
     state = [_Target(tuple(k), tid, rank) for k, tid, rank in targets]
-    sizes = {tuple(r[:-1]): r[-1] for r in values.groupBy(*key_cols).count().collect()} if key_cols else \
-        {(): values.count()}
+    if sizes is None:
+        sizes = {tuple(r[:-1]): r[-1] for r in values.groupBy(*key_cols).count().collect()}
     for t in state:
         t.band = sizes.get(t.key, 0)
         if not 1 <= t.rank <= t.band:
@@ -172,7 +174,7 @@ def interpolated_quantiles(values: DataFrame, key_cols: list[str], value_col: st
             targets.append((key, 2 * j, r1))
             targets.append((key, 2 * j + 1, r2))
             plan[(key, j)] = h - math.floor(h)
-    stats = order_statistics(values, key_cols, value_col, targets, band_limit=band_limit)
+    stats = order_statistics(values, key_cols, value_col, targets, band_limit=band_limit, sizes=sizes)
     out: dict[tuple, dict[float, float]] = {}
     for key in sizes:
         res = {}
@@ -186,47 +188,26 @@ def interpolated_quantiles(values: DataFrame, key_cols: list[str], value_col: st
 
 
 def rank_cut_keys(long: DataFrame, key_cols: list[str], value_col: str, id_col: str,
-                  targets: list[tuple[tuple, int, int]], band_limit: int = BAND_LIMIT
-                  ) -> dict[tuple[tuple, int], tuple]:
+                  targets: list[tuple[tuple, int, int]], band_limit: int = BAND_LIMIT,
+                  sizes: dict | None = None) -> dict[tuple[tuple, int], tuple]:
     """Exact ``(value, id)`` of the row at each rank when rows are ordered by value, then id.
 
-    Ids must be unique within a key. Ties of the value are split by a second order statistic on the ids
-    of the tied rows, so a value shared by a third of all rows is handled like any other.
+    Ids must be unique within a key. A first search finds each target's value and how many rows sort
+    before it; a second search over the ids of the rows holding that value finds the id, so a value shared
+    by a third of all rows is handled like any other.
     """
-    first = order_statistics(long, key_cols, value_col, targets, band_limit=band_limit)
-    tie_targets, tie_values = [], []
-    result = {}
-    for key, tid, rank in targets:
-        v, lt, eq = first[(tuple(key), tid)]
-        if eq == 1:
-            tie_values.append((tuple(key), tid, v, None))
-        else:
-            tie_values.append((tuple(key), tid, v, rank - lt))
-    need = [t for t in tie_values if t[3] is not None]
-    ids: dict = {}
-    if need:
-        spark = long.sparkSession
-        fields = _key_schema(long, key_cols) + [
-            T.StructField("_tid", T.IntegerType()),
-            T.StructField(value_col, long.schema[value_col].dataType),
-        ]
-        ties = spark.createDataFrame([k + (tid, v) for k, tid, v, _ in need], T.StructType(fields))
-        tied_rows = long.join(F.broadcast(ties), on=key_cols + [value_col], how="inner")
-        second = order_statistics(tied_rows, key_cols + ["_tid"], id_col,
-                                  [(k + (tid,), tid, r) for k, tid, _, r in need], band_limit=band_limit)
-        for k, tid, _, _ in need:
-            ids[(k, tid)] = second[(k + (tid,), tid)][0]
-    singles = [t for t in tie_values if t[3] is None]
-    if singles:
-        spark = long.sparkSession
-        fields = _key_schema(long, key_cols) + [
-            T.StructField("_tid", T.IntegerType()),
-            T.StructField(value_col, long.schema[value_col].dataType),
-        ]
-        lookup = spark.createDataFrame([k + (tid, v) for k, tid, v, _ in singles], T.StructType(fields))
-        for r in long.join(F.broadcast(lookup), on=key_cols + [value_col], how="inner").select(
-                *key_cols, "_tid", id_col).collect():
-            ids[(tuple(r[c] for c in key_cols), r["_tid"])] = r[id_col]
-    for k, tid, v, _ in tie_values:
-        result[(k, tid)] = (v, ids[(k, tid)])
-    return result
+    if not targets:
+        return {}
+    first = order_statistics(long, key_cols, value_col, targets, band_limit=band_limit, sizes=sizes)
+    spark = long.sparkSession
+    fields = _key_schema(long, key_cols) + [
+        T.StructField("_tid", T.IntegerType()),
+        T.StructField(value_col, long.schema[value_col].dataType),
+    ]
+    picked = [(tuple(k), tid, rank) + tuple(first[(tuple(k), tid)]) for k, tid, rank in targets]
+    ties = spark.createDataFrame([k + (tid, v) for k, tid, _, v, _, _ in picked], T.StructType(fields))
+    tied_rows = long.join(F.broadcast(ties), on=key_cols + [value_col], how="inner")
+    second = order_statistics(
+        tied_rows, key_cols + ["_tid"], id_col, [(k + (tid,), tid, rank - lt) for k, tid, rank, _, lt, _ in picked],
+        band_limit=band_limit, sizes={k + (tid,): eq for k, tid, _, _, _, eq in picked})
+    return {(k, tid): (v, second[(k + (tid,), tid)][0]) for k, tid, _, v, _, _ in picked}

@@ -111,7 +111,9 @@ def quartile_scores(rfm: DataFrame, group_cols: list[str] | None = None, band_li
                 for b, k in zip((1, 2, 3), boundary_ranks(n)):
                     targets.append((key + (m,), b, k))
     long = _long_metrics(rfm, group_cols)
-    cuts = rank_cut_keys(long, group_cols + ["metric"], "value", "customer_id", targets, band_limit=band_limit)
+    long_sizes = {key + (m,): n for key, n in sizes.items() for m in METRICS}
+    cuts = rank_cut_keys(long, group_cols + ["metric"], "value", "customer_id", targets, band_limit=band_limit,
+                         sizes=long_sizes)
     return _apply_cuts(rfm, _cut_table(spark, rfm, group_cols, sizes, cuts), group_cols)
 
 
