@@ -81,10 +81,12 @@ def _bin(metric: str) -> Column:
 
 
 def _apply_cuts(rfm: DataFrame, cut_table: DataFrame, group_cols: list[str]) -> DataFrame:
-    keys = group_cols or ["_all"]
-    left = rfm if group_cols else rfm.withColumn("_all", F.lit(0))
-    right = cut_table if group_cols else cut_table.withColumn("_all", F.lit(0))
-    joined = left.join(F.broadcast(right), on=keys, how="inner")
+    if group_cols:
+        joined = rfm.join(F.broadcast(cut_table), on=group_cols, how="inner")
+    else:
+        # One group: its single row of cut keys becomes literals, a plain projection.
+        row = cut_table.first()
+        joined = rfm.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in cut_table.schema.fields])
     single = F.col("_n") == 1
     out = joined.select(
         *group_cols, *[c for c in rfm.columns if c not in group_cols],
