@@ -121,6 +121,8 @@ def test_streams_match_batch(spark, scratch, sf0001):
                     sf0001, sql.DAILY_REVENUE_SQL)
     # Restart: a second run over the same checkpoint adds nothing.
     assert_same(streams.rfm_stream(spark, catalogue, cfg("rfm")), sf0001, sql.RFM_TABLE_SQL)
+    assert_same(streams.segment_counts_stream(spark, catalogue, cfg("segments", 12)), sf0001,
+                sql.SEGMENT_DISTRIBUTION_SQL)
 
 
 def test_window_validation(spark, sf0001):
