@@ -20,3 +20,19 @@ def test_history_and_quality(spark, request, folder):
 def test_segment_value_trend(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(jobs.segment_value_trend(spark, data_dir), data_dir, sql.SEGMENT_VALUE_TREND_SQL)
+
+
+def test_report_window_defaults_to_date_bounds(spark, sf0001, scratch):
+    import datetime as dt
+
+    from segmentary.plans import workflows
+    from segmentary.sources import tables
+
+    purchases, catalogue = tables.read_purchases(spark, sf0001), tables.read_catalogue(spark, sf0001)
+    bounds = jobs.date_bounds(spark, sf0001).first()
+    assert workflows.resolve_window(purchases) == (bounds["min_date"], bounds["max_date"])
+    with pytest.raises(ValueError):
+        workflows.resolve_window(purchases, "2024-12-31", "2024-01-01")
+    run = workflows.segment_report(purchases, catalogue, scratch, dt.date(2022, 1, 1), dt.date(2024, 12, 31))
+    assert run.audit["clean_rows"] > 0 and run.summary.count() >= 1
+    assert spark.read.parquet(run.customers_path).count() == jobs.rfm_table(spark, sf0001).count()
