@@ -94,6 +94,8 @@ class RfmState:
         current = self.current_version()
         nxt = (current or 0) + 1
         path = self._version_path(nxt)
+        # An uncommitted folder of this version can only be a crashed earlier attempt of this merge;
+        # overwriting replaces that partial output.
         merged.write.mode("overwrite").parquet(f"{path}/state")
         done.unionByName(self.spark.createDataFrame([(i,) for i in ids], "batch_id string")).coalesce(1) \
             .write.mode("overwrite").parquet(f"{path}/batches")

@@ -108,7 +108,7 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined line removed by cleaning, with its reasons, written as its own table and read back."""
     i = Inputs(spark, data_dir)
     path = f"{_out_dir(spark, 'quarantine')}/quarantine"
-    cleaning.quarantine_lines(i.purchases, i.catalogue, i.date_from, i.date_to).write.mode("overwrite").parquet(path)
+    cleaning.quarantine_lines(i.purchases, i.catalogue, i.date_from, i.date_to).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -123,6 +123,8 @@ class PurchaseIngest:
         return IngestRun(files, counts.select("file", "loaded", "rejected"))
 
     def _load(self, run_id: str, files: list[str]) -> None:
+        # run=<id> folders belong to this loader's own runs; overwriting them replaces the partial output
+        # of an interrupted attempt of the same run.
         raw = self.spark.read.schema(PURCHASES_SCHEMA).parquet(*files).withColumn(
             "_path", F.regexp_replace(F.url_decode(F.input_file_name()), "^file:/+", "/"))
         cat = catalogue_lookup(self.catalogue.select(*CATALOGUE_COLUMNS))
