@@ -20,14 +20,14 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back.
 
     This cuts the lineage, so that a lost executor costs a re-read and not a recomputation, and gives the
     optimizer the table's true size.
     """
     path = work_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -58,6 +58,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def hash_part(rows: int, *columns: str) -> Column:
+    """A hash bucket of the given columns, in as many buckets as keep each below about 100,000 of ``rows``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(rows // 100_000 + 1))
+
+
 def with_row_number(df: DataFrame, name: str, within: list[str], parts: list[str], order: list[Column]) -> DataFrame:
     """Number rows 0, 1, 2 ... without gaps inside each ``within`` group, ordered by ``parts``, then ``order``.
 
