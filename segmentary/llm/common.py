@@ -31,6 +31,11 @@ def stored(df: DataFrame, name: str, **options) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def held_out(key: str, folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that takes no part in fitting."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with the value computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

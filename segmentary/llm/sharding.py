@@ -57,8 +57,9 @@ def partition(sizes: list[int], shards: int) -> list[int]:
     return cuts
 
 
-def shard_documents(docs: DataFrame, shards: int, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of every row of ``docs``.
+def shard_documents(docs: DataFrame, shards: int, text: str = "text", key: str = "doc_id",
+                    carried: tuple[str, ...] = ()) -> DataFrame:
+    """``key``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of every row of ``docs``, with its ``carried`` columns.
 
     ``size`` is the text's UTF-8 bytes plus 16. ``slot`` numbers a shard's rows from 0 without gaps, in an
     order that depends only on the keys. A null text counts as empty. A text with so many copies that they
@@ -67,14 +68,15 @@ def shard_documents(docs: DataFrame, shards: int, text: str = "text", key: str =
     """
     content = F.coalesce(text, F.lit(""))
     rows = stored(docs.select(F.col(key).alias("key"), (F.octet_length(content) + F.lit(RECORD_BYTES)).cast("long").alias("size"),
-                              F.crc32(content.cast("binary")).alias("text_crc32"), F.pmod(F.xxhash64(content), F.lit(CELLS)).cast("int").alias("cell")),
+                              F.crc32(content.cast("binary")).alias("text_crc32"), F.pmod(F.xxhash64(content), F.lit(CELLS)).cast("int").alias("cell"),
+                              F.struct(F.lit(0).alias("_"), *carried).alias("row")),
                   "sizes")
     cells = {r.cell: r for r in rows.groupBy("cell").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     cuts = partition([cells[i].size if i in cells else 0 for i in range(CELLS)], shards)
     placed = rows.withColumn("shard", F.size(F.filter(F.lit(cuts).cast("array<int>"), lambda cut: cut <= F.col("cell"))))
     placed = placed.withColumn("part", hash_part(sum(r.n for r in cells.values()), "key"))
     return with_row_number(placed, "slot", ["shard"], ["part"], [F.col("key"), F.col("cell"), F.col("text_crc32")]).select(
-        F.col("key").alias(key), "size", "text_crc32", "shard", "slot")
+        F.col("key").alias(key), *[F.col("row")[c].alias(c) for c in carried], "size", "text_crc32", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:

@@ -14,11 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from .common import read, stored, text_bytes, text_slices
+from .common import held_out, read, stored, text_bytes, text_slices
 from .words import LETTERS, LOWER, find_words, mix, word_keys
 
 #: Bytes of the word beginnings that count as terms beside the whole word.
@@ -62,8 +62,9 @@ def _examples(rows: DataFrame) -> DataFrame:
 def marking_terms(examples: DataFrame, most: int) -> list[int]:
     """Terms found in toxic examples more often than chance allows, given how many terms are tested.
 
-    The test is the likelihood ratio of the term's toxic share against the share of all examples. At
-    most ``most`` terms are returned, the strongest first.
+    The test is the likelihood ratio of the term's toxic share against the share of all examples. The
+    term's share must also pass the geometric mean of that share and 1: in many examples even a slight
+    preference of a common word is beyond chance, and says nothing about a text. At most ``most`` terms are returned, the strongest first.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +84,7 @@ def marking_terms(examples: DataFrame, most: int) -> list[int]:
     part = lambda count, p, base: F.when(count > 0, count * F.log(p / base)).otherwise(0.0)
     strength = 2 * (part(F.col("toxic"), share, rate) + part(F.col("n") - F.col("toxic"), 1 - share, 1 - rate))
     tested = max(counts.count(), 1)
-    return [r.term for r in counts.where(share > rate).select("term", strength.alias("strength"))
+    return [r.term for r in counts.where(share > F.sqrt(rate)).select("term", strength.alias("strength"))
             .where(F.col("strength") > 2 * np.log(tested)).orderBy(F.desc("strength"), "term").limit(most).collect()]
 
 
@@ -142,20 +143,23 @@ class BlockMaxIndex(NamedTuple):
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of highest cosine above 0 and their cosines; ``without`` is left out."""
         bounds = weights @ self.highest[terms]
-        best, score = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < score[-1]:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                part = slice(self.cuts[term, block], self.cuts[term, block + 1])
-                sums[self.rows[part] - block * BLOCK] += weight * self.weights[part]
-            if 0 <= without - block * BLOCK < BLOCK:
-                sums[without - block * BLOCK] = 0
+        order = np.argsort(-bounds, kind="stable")
+        order = order[:np.searchsorted(-bounds[order], 0)]
+        best, score, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 2
+        while at < len(order) and not (len(best) == k and bounds[order[at]] < score[-1]):
+            # Blocks are read a few at a time, best first: all their postings of the text's terms, added up by example.
+            blocks = order[at:at + step]
+            starts = self.cuts[terms[:, None], blocks]
+            sizes = (self.cuts[terms[:, None], blocks + 1] - starts).ravel()
+            places = np.arange(sizes.sum()) + np.repeat(starts.ravel() - np.cumsum(sizes) + sizes, sizes)
+            rows, own = self.rows[places], np.repeat(np.tile(np.arange(len(blocks)), len(terms)), sizes)
+            sums = np.bincount(own * BLOCK + rows % BLOCK, np.repeat(weights.repeat(len(blocks)), sizes) * self.weights[places])
             found = np.flatnonzero(sums > 0)
-            best, score = np.append(best, found + block * BLOCK), np.append(score, sums[found])
-            order = np.lexsort((best, -score))[:k]
-            best, score = best[order], score[order]
+            names = blocks[found // BLOCK] * BLOCK + found % BLOCK
+            best, score = np.append(best, names[names != without]), np.append(score, sums[found][names != without])
+            ranked = np.lexsort((best, -score))[:k]
+            best, score = best[ranked], score[ranked]
+            at, step = at + step, step * 2
         return best, score
 
 
@@ -244,11 +248,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     return vectors.mapInArrow(run, f"key {kind}, score double, evidence array<struct<key:{kind},label:int,cosine:double>>").withColumnRenamed("key", key)
 
 
-def held_out(key: Column | str, folds: int, fold: int) -> Column:
-    """Whether a document belongs to the fold that takes no part in fitting."""
-    return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
-
-
 def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones; the others are held out."""
     labels = read(spark, data_dir, "labels").where(~held_out("doc_id", 3, 1))
