@@ -72,7 +72,8 @@ def with_row_number(df: DataFrame, name: str, within: list[str], parts: list[str
     """Number rows 0, 1, 2 ... without gaps inside each ``within`` group, ordered by ``parts``, then ``order``.
 
     A group may hold any share of the table: its rows are sorted part by part, in parallel, and each part
-    starts where the parts before it end. Only the table of part sizes is summed up group by group.
+    starts where the parts before it end. Only the table of part sizes is summed up group by group. The
+    key columns must not be null: plain equality lets the join reuse the partitioning of the sorted rows.
     """
     keys = within + parts
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_size"))
@@ -80,7 +81,7 @@ def with_row_number(df: DataFrame, name: str, within: list[str], parts: list[str
     starts = sizes.select(*[F.col(k).alias(f"_{k}") for k in keys],
                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
     inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    same = [F.col(k) == F.col(f"_{k}") for k in keys]
     return (df.withColumn("_inside", inside).join(starts, same)
             .withColumn(name, F.col("_start") + F.col("_inside"))
             .drop("_inside", "_start", *[f"_{k}" for k in keys]))

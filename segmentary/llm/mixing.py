@@ -54,7 +54,8 @@ def sample_copies(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIG
     sums = stored(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")), "sources")
     n = sums.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     targets = source_targets(sums.drop("n"), weights, share, most).withColumnRenamed("source", "of")
-    lined = with_row_number(rows.withColumn("part", hash_part(n, "key")), "place", ["source"], ["size", "part"],
+    named = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # no source is a name of its own
+    lined = with_row_number(rows.withColumn("part", hash_part(n, "key")).withColumn("line", named), "place", ["line"], ["size", "part"],
                             [F.xxhash64("key"), F.col("key")])
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import hash_part, read, stored, with_row_number
+from .common import hash_part, read, with_row_number
 
 CELLS = 1 << 16
 #: Bytes that a record needs beside its text.
@@ -64,13 +64,13 @@ def shard_documents(docs: DataFrame, shards: int, text: str = "text", key: str =
     ``size`` is the text's UTF-8 bytes plus 16. ``slot`` numbers a shard's rows from 0 without gaps, in an
     order that depends only on the keys. A null text counts as empty. A text with so many copies that they
     exceed a shard's equal share fills a shard alone. Repeated rows each get a slot; rows with a null
-    key are placed like others. With fewer groups than shards some shards stay empty.
+    key are placed like others. With fewer groups than shards some shards stay empty. ``docs`` is read three
+    times and never copied, so it should be a table and not a long computation.
     """
     content = F.coalesce(text, F.lit(""))
-    rows = stored(docs.select(F.col(key).alias("key"), (F.octet_length(content) + F.lit(RECORD_BYTES)).cast("long").alias("size"),
-                              F.crc32(content.cast("binary")).alias("text_crc32"), F.pmod(F.xxhash64(content), F.lit(CELLS)).cast("int").alias("cell"),
-                              F.struct(F.lit(0).alias("_"), *carried).alias("row")),
-                  "sizes")
+    rows = docs.select(F.col(key).alias("key"), (F.octet_length(content) + F.lit(RECORD_BYTES)).cast("long").alias("size"),
+                       F.crc32(content.cast("binary")).alias("text_crc32"), F.pmod(F.xxhash64(content), F.lit(CELLS)).cast("int").alias("cell"),
+                       F.struct(F.lit(0).alias("_"), *carried).alias("row"))
     cells = {r.cell: r for r in rows.groupBy("cell").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     cuts = partition([cells[i].size if i in cells else 0 for i in range(CELLS)], shards)
     placed = rows.withColumn("shard", F.size(F.filter(F.lit(cuts).cast("array<int>"), lambda cut: cut <= F.col("cell"))))
