@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read, stored
+from .common import let, read, stored
 
-FIELD, SPACES = "*", " \t\n\x0b\f\r"
+FIELD = "*"
 
 
 def _lines(text: Column) -> Column:
@@ -20,16 +20,19 @@ def _lines(text: Column) -> Column:
 
 
 def _tokens(line: Column) -> Column:
-    """The line's tokens, joined by single spaces, with fields for tokens that have a digit."""
-    plain = F.array_join(F.filter(F.split(F.translate(line, SPACES, " " * len(SPACES)), " "), lambda t: t != ""), " ")
-    return F.regexp_replace(plain, r"[^ ]*[0-9][^ ]*", FIELD)
+    """The line's tokens, joined by single spaces, with fields for tokens that have a digit.
+
+    Lines that need no change, most of them, only pay for the test.
+    """
+    spaced = F.when(line.rlike(r"[\t\x0B\f\r]|  "), F.regexp_replace(line, r"[ \t\x0B\f\r]+", " ")).otherwise(line)
+    return F.trim(F.when(line.rlike("[0-9]"), F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*[0-9][^ ]*", FIELD)).otherwise(spaced))
 
 
 def parse_lines(docs: DataFrame, depth: int, text: str, key: str) -> DataFrame:
     """Each document's distinct lines that have a token: ``key``, ``line`` (a hash), ``tokens`` and tree ``leaf``."""
     lines = docs.select(F.col(key).alias("key"), F.explode(F.array_distinct(_lines(F.col(text)))).alias("line"))
     parsed = lines.select("key", F.xxhash64("line").alias("line"), _tokens(F.col("line")).alias("tokens")).where("tokens <> ''")
-    count = F.length("tokens") - F.length(F.translate("tokens", " ", ""))
+    count = F.length("tokens") - F.length(F.replace("tokens", F.lit(" "), F.lit("")))
     return parsed.withColumn("leaf", F.xxhash64(count, F.substring_index("tokens", " ", depth))).withColumn("own", F.xxhash64("tokens"))
 
 
@@ -43,10 +46,12 @@ def leaf_templates(lines: DataFrame, similarity: float) -> DataFrame:
     texts = stored(lines.join(several, "leaf").groupBy("leaf", "own").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n")), "leaves")
     places = texts.select("leaf", "n", F.posexplode(F.split("tokens", " ")).alias("place", "token"))
     counted = places.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))
-    fixed = counted.groupBy("leaf", "place").agg(F.max_by("token", F.struct("n", "token")).alias("token"), F.max("n").alias("most"), F.sum("n").alias("all"))
-    fixed = fixed.where("2 * most > all").groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("place", "token"))).alias("fixed"))
-    shared = F.size(F.array_intersect(F.map_entries("fixed"), F.transform(F.split("tokens", " "), lambda t, i: F.struct(i.alias("key"), t.alias("value")))))
-    return texts.join(fixed, "leaf").where(shared >= similarity * F.size(F.split("tokens", " "))).select("own", "leaf")
+    most = counted.groupBy("leaf", "place").agg(F.max_by("token", F.struct("n", "token")).alias("token"), F.max("n").alias("most"), F.sum("n").alias("all"))
+    placed = F.struct("place", F.when(2 * F.col("most") > F.col("all"), F.col("token")).alias("token"))
+    fixed = most.groupBy("leaf").agg(F.array_sort(F.collect_list(placed)).alias("fixed"))
+    same = F.zip_with(F.split("tokens", " "), "fixed", lambda token, place: token == place["token"])
+    shares = let(same, lambda found: F.size(F.filter(found, lambda x: x)) >= similarity * F.size(found))
+    return texts.join(fixed, "leaf").where(shares).select("own", "leaf")
 
 
 def drop_recurring_lines(docs: DataFrame, depth: int = 3, similarity: float = 0.7, min_documents: int = 3, text: str = "text",
