@@ -96,7 +96,7 @@ def find_phrases(terms: np.ndarray, term_starts: np.ndarray, positions: np.ndarr
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     alive = np.flatnonzero(((terms[rank] == searched.terms) | ~used).all(1))
     rank, used = rank[alive], used[alive]
-    counts = np.where(used, np.diff(term_starts)[rank], np.iinfo(np.int64).max)
+    counts = np.where(used, np.diff(term_starts.astype(np.int64))[rank], np.int64(1 << 62))
     places = np.argsort(counts, axis=1, kind="stable")
     rarest = rank[np.arange(len(alive)), places[:, 0]]
     n = counts[np.arange(len(alive)), places[:, 0]]

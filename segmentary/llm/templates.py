@@ -62,7 +62,7 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, similarity: float = 0.
     the smallest key and are dropped from all others. Blank lines stay. A null text stays null. Rows
     with a null key are left as they are; rows that share a key count as one document.
     """
-    lines = stored(parse_lines(docs.where(F.col(key).isNotNull()), depth, text, key), "lines")
+    lines = stored(parse_lines(docs.where(F.col(key).isNotNull()), depth, text, key), "lines", compression="zstd")
     shared = leaf_templates(lines, similarity).withColumnRenamed("leaf", "template")
     named = lines.select("key", "line", "own").join(shared, "own", "left").select("key", "line", F.coalesce("template", "own").alias("template"))
     named = stored(named, "templates")
