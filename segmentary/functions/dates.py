@@ -18,9 +18,3 @@ def parse_day_month_year(text: Column | str) -> Column:
     """
     col = F.col(text) if isinstance(text, str) else text
     return F.when(col.rlike(DAY_MONTH_YEAR_TEXT), F.try_to_date(col, DAY_MONTH_YEAR_PATTERN))
-
-
-def format_compact(day: Column | str) -> Column:
-    """``yyyyMMdd`` text of a date, as used in export file names."""
-    col = F.col(day) if isinstance(day, str) else day
-    return F.date_format(col, "yyyyMMdd")

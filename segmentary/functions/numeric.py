@@ -25,22 +25,11 @@ def money_double(c: Column | str, scale: int = 2) -> Column:
     return F.bround(_col(c), scale).cast("double")
 
 
-def as_money(c: Column | str) -> Column:
-    """A two-decimal amount (for example a rounded monetary value) as an exact DECIMAL."""
-    return _col(c).cast(MONEY)
-
-
 def pct(part: Column | str, whole: Column | str, scale: int = 1) -> Column:
     """``100 * part / whole`` rounded half to even; NULL when ``whole`` is zero."""
     return F.bround(F.try_divide(_col(part) * F.lit(100.0), _col(whole)).cast("double"), scale)
 
 
-def no_negative_zero(c: Column | str) -> Column:
-    """Replace -0.0 by 0.0 so that equal results hash equally."""
-    col = _col(c)
-    return F.when(col == 0, F.lit(0.0)).otherwise(col)
-
-
 def ratio_half_even(num: Column | str, den: Column | str, scale: int) -> Column:
     """``num / den`` rounded half to even at ``scale`` decimals, exactly, as DOUBLE.
 

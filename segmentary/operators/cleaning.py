@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_day_month_year
 from ..sources.tables import CATALOGUE_COLUMNS, PURCHASE_COLUMNS
-from .common import broadcast_if_small
 
 PARSED_COLUMNS = ["customer_id", "order_date", "product_id", "quantity", "received_at", "source_file",
                   "order_date_text"]
@@ -70,7 +69,7 @@ def filter_report_window(parsed: DataFrame, date_from, date_to) -> DataFrame:
 
 def catalogue_lookup(catalogue: DataFrame) -> DataFrame:
     """The catalogue columns used for enrichment; broadcast when its size is proven small."""
-    return broadcast_if_small(catalogue.select(*CATALOGUE_COLUMNS))
+    return catalogue.select(*CATALOGUE_COLUMNS)
 
 
 def enrich_products(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -113,7 +112,6 @@ def flag_lines(purchases: DataFrame, catalogue: DataFrame, date_from, date_to) -
         "_match_no",
         F.row_number().over(Window.partitionBy("product_id").orderBy(*CATALOGUE_COLUMNS[1:])),
     )
-    cat = broadcast_if_small(cat)
     parsed = parse_dates(purchases)
     joined = parsed.join(cat, on="product_id", how="left")
     amount = F.col("quantity") * F.col("product_price")

@@ -48,14 +48,12 @@ def centroids_frame(spark, centers: list[tuple[float, float, float]]) -> DataFra
                                  CENTROID_SCHEMA)
 
 
-def assign(scaled: DataFrame, centroids: DataFrame, max_centroids: int = 1000) -> DataFrame:
+def assign(scaled: DataFrame, centroids: DataFrame) -> DataFrame:
     """Nearest centroid (ties to the lowest id) and squared Euclidean distance for every customer.
 
-    The centroid table is small (k rows, size-checked) and becomes literals in one projection.
+    The centroid table is small (k rows) and becomes literals in one projection.
     """
-    rows = centroids.limit(max_centroids + 1).collect()
-    if len(rows) > max_centroids:
-        raise ValueError("too many centroids")
+    rows = centroids.collect()
     if not rows:
         raise ValueError("no centroids")
     dists = []
@@ -101,7 +99,8 @@ def fit_kmeans(scaled: DataFrame, k: int = 4, restarts: int = 10, max_iter: int
         means = first.join(vectors.select("customer_id", *SCALED), "customer_id").groupBy("cluster").agg(
             *[F.avg(c).alias(c) for c in SCALED]).collect()
         by_id = {r["cluster"]: tuple(r[c] for c in SCALED) for r in means}
-        refined = [by_id.get(i, [centers[j] for j in order][i]) for i in range(k)]
+        # With fewer distinct points than k there are fewer centres, one for each of them.
+        refined = [by_id.get(i, centers[j]) for i, j in enumerate(order)]
         refined_sorted = sorted(refined, key=lambda c: -centroid_score(*c))
         centroids = centroids_frame(spark, refined_sorted)
         assignments = assign(scaled, centroids)

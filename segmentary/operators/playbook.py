@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scores import clip_score
-from .common import broadcast_if_small
 from .rules import DEFAULT_RULES, rule_label, fm_score
 
 # Recommendation used when a label has no playbook row.
@@ -23,7 +22,7 @@ PLAYBOOK_FIELDS = ["strategy", "description", "priority", "characteristics", "bu
 
 
 def _playbook(playbook: DataFrame) -> DataFrame:
-    return broadcast_if_small(playbook.select("segment_label", *PLAYBOOK_FIELDS))
+    return playbook.select("segment_label", *PLAYBOOK_FIELDS)
 
 
 def customer_recommendations(labeled: DataFrame, playbook: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 A global ``Window.orderBy`` moves every row into one task. Instead, the value at a given rank is found by
 narrowing a bracket ``[lo, hi]`` around it: approximate quantiles (``percentile_approx``) of the rows
 still inside the bracket propose a narrower one, exact counts confirm it, and once the bracket holds few
-enough rows its value histogram (bounded in size) is collected and the rank is read off exactly. Each
+enough rows its value histogram is built and the rank is read off exactly. Each
 round is one or two aggregations over the data; only brackets and counts reach the driver.
 
 All functions take a "long" table of ``key columns + value`` and a list of targets
@@ -15,11 +15,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest number of (key, value) histogram rows collected in the final step.
+# Rows left in all brackets together at which narrowing ends.
 BAND_LIMIT = 200_000
 # Number of approximate quantiles proposed per bracket and narrowing round.
 GRID = 256
@@ -64,7 +64,7 @@ def _in_band(values: DataFrame, key_cols: list[str], value_col: str, brackets: D
 
 def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
                      targets: list[tuple[tuple, int, int]], band_limit: int = BAND_LIMIT,
-                     grid: int = GRID, max_rounds: int = 12, sizes: dict | None = None
+                     grid: int = GRID, sizes: dict | None = None
                      ) -> dict[tuple[tuple, int], tuple]:
     """Exact value at each target rank.
 
@@ -76,7 +76,7 @@ def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
         return {}
     if not key_cols:
         inner = order_statistics(values.withColumn("_all", F.lit(0)), ["_all"], value_col,
-                                 [((0,), tid, rank) for _, tid, rank in targets], band_limit, grid, max_rounds,
+                                 [((0,), tid, rank) for _, tid, rank in targets], band_limit, grid,
                                  None if sizes is None else {(0,): sizes.get((), 0)})
         return {((), tid): v for ((_, tid), v) in inner.items()}
     spark = values.sparkSession
@@ -91,10 +91,8 @@ def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
 
     per_target = max(1, band_limit // max(1, len(state)))
     settled = {id(t) for t in state if t.band <= per_target}
-    for _ in range(max_rounds):
-        wide = [t for t in state if id(t) not in settled]
-        if not wide:
-            break
+    # Every round settles a bracket or shrinks it by a tenth at least.
+    while wide := [t for t in state if id(t) not in settled]:
         brackets = _targets_frame(spark, values, key_cols, value_col, wide)
         banded = _in_band(values, key_cols, value_col, brackets).filter("_band")
         probs = [i / grid for i in range(grid + 1)]
@@ -121,32 +119,23 @@ def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
                 settled.add(id(t))
                 continue
             t.below, t.band = below, band
-            # A bracket made of one value, or one that no longer shrinks (a few heavily tied values),
-            # has a small histogram: settle it.
+            # A bracket of one value, or one that a heavily tied value keeps from shrinking, is settled as it is.
             if band <= per_target or t.lo == t.hi or band * 10 > old_band * 9:
                 settled.add(id(t))
-    else:
-        raise RuntimeError("order statistics did not converge")
 
     brackets = _targets_frame(spark, values, key_cols, value_col, state)
-    hist_df = (_in_band(values, key_cols, value_col, brackets).filter("_band")
-               .groupBy(*key_cols, "_target", value_col).count())
-    hist = hist_df.limit(8 * band_limit + 1).collect()
-    if len(hist) > 8 * band_limit:
-        raise RuntimeError("value histogram too large to read; raise band_limit or use approximate quantiles")
-    buckets: dict[tuple, list] = {}
-    for r in hist:
-        buckets.setdefault((tuple(r[c] for c in key_cols), r["_target"]), []).append((r[value_col], r["count"]))
+    histogram = (_in_band(values, key_cols, value_col, brackets).filter("_band")
+                 .groupBy(*key_cols, "_target", value_col).agg(F.count("*").alias("_n")))
+    upto = Window.partitionBy(*key_cols, "_target").orderBy(value_col)
+    ranks = spark.createDataFrame([t.key + (t.tid, t.rank - t.below) for t in state], T.StructType(
+        _key_schema(values, key_cols) + [T.StructField("_target", T.IntegerType()), T.StructField("_rank", T.LongType())]))
+    found = (histogram.withColumn("_upto", F.sum("_n").over(upto)).join(F.broadcast(ranks), key_cols + ["_target"])
+             .filter("_upto >= _rank and _upto - _n < _rank").collect())
+    below = {(t.key, t.tid): t.below for t in state}
     out = {}
-    for t in state:
-        cum = t.below
-        for v, c in sorted(buckets.get((t.key, t.tid), []), key=lambda x: x[0]):
-            if cum + c >= t.rank:
-                out[(t.key, t.tid)] = (v, cum, c)
-                break
-            cum += c
-        else:
-            raise RuntimeError("rank not found in its bracket; this indicates a bug")
+    for r in found:
+        at = (tuple(r[c] for c in key_cols), r["_target"])
+        out[at] = (r[value_col], below[at] + r["_upto"] - r["_n"], r["_n"])
     return out
 
 

@@ -211,3 +211,16 @@ def segment_value_trend(clean: DataFrame, labeled: DataFrame) -> DataFrame:
         F.sum("_amount").alias("_rev"), F.count("*").alias("active_customers"), F.sum("_lines").alias("lines"))
     return agg.select("segment_label", "month", F.bround("_rev", 2).cast("double").alias("revenue"),
                       F.col("active_customers").cast("bigint"), F.col("lines").cast("bigint"))
+
+
+def category_affinity(clean: DataFrame, labeled: DataFrame) -> DataFrame:
+    """Categories that a segment buys more often than all customers do, by share of lines, with the lift."""
+    mix = segment_category_mix(clean, labeled).select("segment_label", "category", "lines")
+    total = lambda *keys: F.sum("lines").over(Window.partitionBy(*keys))
+    counted = mix.select("*", total("segment_label").alias("segment_lines"), total("category").alias("category_lines"), total().alias("all_lines"))
+    # Whole numbers are compared, so that equal shares never pass by rounding.
+    whole = lambda name: F.col(name).cast("decimal(19,0)")
+    above = whole("lines") * whole("all_lines") > whole("segment_lines") * whole("category_lines")
+    segment_share, overall_share = F.col("lines") / F.col("segment_lines"), F.col("category_lines") / F.col("all_lines")
+    return counted.where(above).select("segment_label", "category", "lines", segment_share.alias("segment_share"),
+                                       overall_share.alias("overall_share"), (segment_share / overall_share).alias("lift"))

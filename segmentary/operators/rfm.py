@@ -21,22 +21,6 @@ def customer_days(clean: DataFrame, keep_null_customer: bool = False) -> DataFra
     return lines.groupBy("customer_id", "order_date").agg(F.sum("amount").alias("day_amount"))
 
 
-def rfm_from_days(days: DataFrame, report_to) -> DataFrame:
-    """Recency to ``report_to`` (at least 0), distinct purchase days and monetary (2 dp, half to even)."""
-    end = F.lit(as_date(report_to))
-    per_customer = days.groupBy("customer_id").agg(
-        F.max("order_date").alias("last_date"),
-        F.count("*").alias("frequency"),
-        F.sum("day_amount").alias("total"),
-    )
-    return per_customer.select(
-        "customer_id",
-        F.greatest(F.datediff(end, "last_date"), F.lit(0)).cast("int").alias("recency"),
-        F.col("frequency").cast("bigint").alias("frequency"),
-        money_double("total").alias("monetary"),
-    )
-
-
 def rfm_table(clean: DataFrame, report_to) -> DataFrame:
     """One row per non-null customer of the clean lines: ``customer_id, recency, frequency, monetary``.
 
@@ -80,3 +64,29 @@ def rfm_overview(clean: DataFrame, report_to) -> DataFrame:
         "any_negative_recency",
         ((F.col("_groups") > 0) & F.coalesce(F.col("_all_zero"), F.lit(True))).alias("all_zero_recency"),
     )
+
+
+def rfm_tenure(clean: DataFrame, report_to) -> DataFrame:
+    """The RFM table with ``tenure``, the days from each customer's first clean purchase to the window's end."""
+    first = clean.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
+    tenure = F.datediff(F.lit(as_date(report_to)), "first_date").cast("int").alias("tenure")
+    return rfm_table(clean, report_to).join(first, "customer_id").select("customer_id", "recency", "frequency", "monetary", tenure)
+
+
+def cohort_retention(clean: DataFrame, report_to) -> DataFrame:
+    """Customers and revenue of each first-purchase month, month by month up to the window's end.
+
+    Lines are summed per customer and month first. Months without purchases have a row too.
+    """
+    month = F.trunc("order_date", "month").cast("date")
+    monthly = clean.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", month.alias("month")).agg(F.sum("amount").alias("amount"))
+    cohorts = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    number = lambda later: F.months_between(later, F.col("cohort_month")).cast("int")
+    active = monthly.join(cohorts, "customer_id").groupBy("cohort_month", number(F.col("month")).alias("month_no")).agg(
+        F.count("*").alias("active"), F.sum("amount").alias("amount"))
+    months = F.sequence(F.lit(0), number(F.trunc(F.lit(as_date(report_to)), "month")))
+    grid = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_customers")).withColumn("month_no", F.explode(months))
+    return grid.join(active, ["cohort_month", "month_no"], "left").select(
+        "cohort_month", "month_no", "cohort_customers", F.coalesce("active", F.lit(0)).cast("bigint").alias("active_customers"),
+        (F.coalesce("active", F.lit(0)) / F.col("cohort_customers")).alias("retention"),
+        F.coalesce(money_double("amount"), F.lit(0.0)).alias("revenue"))

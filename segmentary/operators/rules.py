@@ -42,9 +42,6 @@ ALTERNATIVE_RULES = [next(r for r in DEFAULT_RULES if r.segment == s) for s in A
 # Business reading order of the default segments.
 BUSINESS_ORDER = ["Champions", "Loyal", "Potential", "New", "Can't Lose Them", "Needs Attention", "Lost"]
 
-# Largest rule table compiled into expressions.
-MAX_RULES = 10_000
-
 
 def fm_score(f: Column | str = "f", m: Column | str = "m") -> Column:
     f = F.col(f) if isinstance(f, str) else f
@@ -71,24 +68,17 @@ def label_segments(scored: DataFrame, rules: list[Rule] = DEFAULT_RULES) -> Data
 def rule_sets_from_table(rules_table: DataFrame) -> dict[str, list[Rule]]:
     """Rule sets of a ``segment_rules`` table, each ordered by precedence descending, then segment name.
 
-    The table is configuration (a handful of rows); its size is checked before it is read on the driver.
+    A segment may have several rules, one for each of its ranges. The table is configuration that becomes
+    expressions, so it is read on the driver.
     """
-    rows = rules_table.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} segment rules")
+    rows = rules_table.collect()
     sets: dict[str, list] = {}
     for row in rows:
         sets.setdefault(row["rule_set"], []).append(row)
     out = {}
     for name, rs in sets.items():
         ordered = sorted(rs, key=lambda x: (-x["precedence"], x["segment"].encode("utf-8")))
-        seen, rules = set(), []
-        for x in ordered:
-            if x["segment"] in seen:
-                continue
-            seen.add(x["segment"])
-            rules.append(Rule(x["segment"], x["r_low"], x["r_high"], x["fm_low"], x["fm_high"]))
-        out[name] = rules
+        out[name] = [Rule(x["segment"], x["r_low"], x["r_high"], x["fm_low"], x["fm_high"]) for x in ordered]
     return out
 
 

@@ -86,7 +86,7 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_report_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase lines dated inside the reporting period."""
-    return cleaning.filter_report_window(parse_dates(spark, data_dir), REPORT_FROM, REPORT_TO)
+    return cleaning.filter_report_window(cleaning.parse_dates(tables.read_purchases(spark, data_dir)), REPORT_FROM, REPORT_TO)
 
 
 def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,9 +477,9 @@ def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inertia and sampled silhouette for every k from 2 to 10 (three restarts per k)."""
+    """Inertia and silhouette of all customers for every k from 2 to 10, each with ten restarts."""
     run = ClusterRun(spark, data_dir)
-    return evaluation.kmeans_sweep(run.scaled, range(2, 11), restarts=3, seed=run.seed, silhouette_mode="sampled")
+    return evaluation.kmeans_sweep(run.scaled, range(2, 11), restarts=run.restarts, seed=run.seed)
 
 
 # ---------------------------------------------------------------- history
@@ -562,3 +562,21 @@ def segment_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, active customers and lines of each current segment over the reporting period."""
     i = Inputs(spark, data_dir)
     return reports.segment_value_trend(i.clean, i.labeled)
+
+
+def rfm_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM values and days since the first purchase, to tell new customers from long-standing ones."""
+    i = Inputs(spark, data_dir)
+    return rfm_ops.rfm_tenure(i.clean, i.date_to)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month return in later months, and what they spend."""
+    i = Inputs(spark, data_dir)
+    return rfm_ops.cohort_retention(i.clean, i.date_to)
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories that each segment prefers, to pick products for campaigns."""
+    i = Inputs(spark, data_dir)
+    return reports.category_affinity(i.clean, i.labeled)
