@@ -580,3 +580,14 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories that each segment prefers, to pick products for campaigns."""
     i = Inputs(spark, data_dir)
     return reports.category_affinity(i.clean, i.labeled)
+
+
+def metric_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in a 10 x 10 grid of each pair of metrics: the numbers behind a pair plot."""
+    return stats.pair_grid(Inputs(spark, data_dir).rfm)
+
+
+def evaluation_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the clustering evaluation: metrics, sweep over k, centroids and both methods' silhouettes."""
+    run = ClusterRun(spark, data_dir)
+    return evaluation.evaluation_results(run.rfm, run.labeled, run.scaled, k=run.k, restarts=run.restarts, seed=run.seed)

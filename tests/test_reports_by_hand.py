@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from segmentary.operators import clustering, profiling, ranking, reports, rfm, rules
+from segmentary.operators import clustering, evaluation, profiling, ranking, reports, rfm, rules, stats
 from segmentary.sources import csv as csv_io
 
 END = dt.date(2024, 4, 30)
@@ -80,3 +80,24 @@ def test_no_valid_date_fails_when_counted(spark):
     lines = spark.createDataFrame([("31-02-2023",), (None,)], "order_date_text string")
     with pytest.raises(ValueError, match="valid date"):
         profiling.date_bounds(lines).count()
+
+
+def test_evaluation_finds_the_planted_clusters(spark):
+    # Three made-up groups of ten customers, far apart, each a tight column of points.
+    rows = [(i, 100.0 * (i % 3), 0.0, (i // 3) * 0.1) for i in range(30)]
+    scaled = spark.createDataFrame(rows, "customer_id long, " + ", ".join(f"{c} double" for c in clustering.SCALED))
+    rfm_rows = spark.createDataFrame([(i, i, i, 2.0 * i) for i in range(30)], "customer_id long, recency int, frequency long, monetary double")
+    labels = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(30)], "customer_id long, segment_label string")
+    got = {tuple(r)[:3]: r.value for r in evaluation.evaluation_results(rfm_rows, labels, scaled, ks=range(2, 5), k=3, restarts=3).collect()}
+    assert max((2, 3, 4), key=lambda k: got["sweep", str(k), "silhouette"]) == 3
+    assert got["sweep", "3", "inertia"] == pytest.approx(3 * sum((0.1 * j - 0.45) ** 2 for j in range(10)))
+    assert [got["cluster", f"3/{c}", "customers"] for c in range(3)] == [10, 10, 10]
+    assert got["metric", "recency", "corr_monetary"] == pytest.approx(1) and got["metric", "recency", "skewness"] == pytest.approx(0, abs=1e-9)
+    assert got["method", "kmeans", "silhouette"] == got["sweep", "3", "silhouette"] > 0.9 > got["method", "rules", "silhouette"]
+
+
+def test_pair_grid(spark):
+    df = spark.createDataFrame([(0, 1, 5.0), (10, 1, 5.0), (10, 2, 5.0)], "recency int, frequency long, monetary double")
+    got = {tuple(r)[:4]: r.customers for r in stats.pair_grid(df, bins=2).collect()}
+    assert got == {("recency", "frequency", 1, 1): 1, ("recency", "frequency", 2, 1): 1, ("recency", "frequency", 2, 2): 1,
+                   ("recency", "monetary", 1, 2): 1, ("recency", "monetary", 2, 2): 2, ("frequency", "monetary", 1, 2): 2, ("frequency", "monetary", 2, 2): 1}
