@@ -11,7 +11,7 @@ ALPHANUMERIC = np.array([chr(b).isalnum() if b < 128 else True for b in range(25
 #: Letters and all bytes of characters beyond ASCII.
 LETTERS = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 
-_BLOCK = 4 << 20
+_BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
