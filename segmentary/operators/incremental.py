@@ -1,13 +1,13 @@
 """A per-customer RFM state table kept current by merging batches of new clean lines.
 
 State per customer: latest purchase day, the set of distinct purchase days (bounded by the calendar, not
-by the data volume) and the exact money total. A merge is a full outer join of the state with the
-batch's per-customer aggregate; merges commute, so late lines simply add.
+by the data volume) and the exact money total. Merges commute, so late lines simply add.
 
-Every merge writes a new version folder ``v<N>`` holding the state and the ledger of merged batch ids,
-then a commit marker. Readers and restarts use the newest committed version, so a crash mid-merge leaves
-the previous version intact, and batches already in the ledger are skipped (re-merging is a no-op).
-Folders are addressed through Hadoop's file system API, so the root may be on any shared storage.
+A merge appends the new batches' totals per customer as one small folder, ``totals/<number>``, and rewrites no
+other customer. It counts once ``ledger/<number>``, the ids of all batches merged so far, is written: a merge
+that crashed before is simply done again. After every ``fold_after`` merges the state is folded into
+``folded/<number>``, so a reader combines one full table with few small ones. Folders below the newest number
+in ``folded`` are not read again.
 """
 
 from __future__ import annotations
@@ -20,89 +20,61 @@ from ..functions.numeric import money_double
 STATE_SCHEMA = "customer_id long, last_date date, days array<date>, amount decimal(38,7)"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, jvm = _fs(spark, root)
-    rp = jvm.org.apache.hadoop.fs.Path(root)
-    if not fs.exists(rp):
-        return []
-    out = []
-    for st in fs.listStatus(rp):
-        name = st.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED/_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[1:]))
-    return sorted(out)
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders below ``parent`` whose write has succeeded, in order."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
 
 
 class RfmState:
-    """Versioned RFM state under ``root`` (a folder on shared storage)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _version_path(self, v: int) -> str:
-        return f"{self.root}/v{v}"
-
-    def current_version(self) -> int | None:
-        versions = committed_versions(self.spark, self.root)
-        return versions[-1] if versions else None
+    """RFM state under ``root`` (a folder on shared storage), with one writer at a time."""
 
-    def state(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(f"{self._version_path(v)}/state")
+    def __init__(self, spark: SparkSession, root: str, fold_after: int = 20):
+        self.spark, self.root, self.fold_after = spark, root.rstrip("/"), fold_after
+        self.merges = int(max(finished_folders(spark, f"{self.root}/ledger"), default=0))
+        folds = [int(name) for name in finished_folders(spark, f"{self.root}/folded")]
+        self.folded = max(folds, default=0)
+        self.merged = {r["batch_id"] for r in spark.read.parquet(self._path("ledger", self.merges)).collect()} \
+            if self.merges else set()
 
-    def merged_batches(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], "batch_id string")
-        return self.spark.read.parquet(f"{self._version_path(v)}/batches")
+    def _path(self, kind: str, number: int) -> str:
+        return f"{self.root}/{kind}/{number:09d}"
 
-    def merge(self, lines: DataFrame, batch_col: str = "batch_id") -> int:
-        """Merge the lines of every batch not merged yet; returns the number of newly merged batches.
+    def merge(self, lines: DataFrame) -> int:
+        """Merge clean lines (``batch_id, customer_id, order_date, amount``); returns the number of new batches.
 
-        ``lines`` holds clean lines (``customer_id, order_date, amount``) and a batch id column.
+        Lines of batches merged before are skipped. Each batch keeps totals of its own, so a call may bring one
+        new day or catch up on many.
         """
-        done = self.merged_batches()
-        incoming = lines.select(F.col(batch_col).cast("string").alias("batch_id"), "customer_id", "order_date",
-                                "amount")
-        new_ids = incoming.select("batch_id").distinct().join(done, "batch_id", "left_anti")
-        ids = [r["batch_id"] for r in new_ids.collect()]
+        number = self.merges + 1
+        new = lines.filter(F.col("customer_id").isNotNull() & ~F.col("batch_id").isin(sorted(self.merged)))
+        new.groupBy("batch_id", "customer_id").agg(
+            F.max("order_date").alias("last_date"), F.collect_set("order_date").alias("days"),
+            F.sum("amount").cast("decimal(38,7)").alias("amount")).write.mode("overwrite").parquet(self._path("totals", number))
+        ids = {r["batch_id"] for r in
+               self.spark.read.parquet(self._path("totals", number)).select("batch_id").distinct().collect()}
         if not ids:
             return 0
-        fresh = incoming.filter(F.col("batch_id").isin(ids) & F.col("customer_id").isNotNull())
-        batch = fresh.groupBy("customer_id").agg(
-            F.max("order_date").alias("b_last"), F.collect_set("order_date").alias("b_days"),
-            F.sum("amount").alias("b_amount"))
-        old = self.state()
-        merged = old.join(batch, "customer_id", "full_outer").select(
-            "customer_id",
-            F.greatest("last_date", "b_last").alias("last_date"),
-            F.array_sort(F.array_union(F.coalesce("days", F.array().cast("array<date>")),
-                                       F.coalesce("b_days", F.array().cast("array<date>")))).alias("days"),
-            (F.coalesce("amount", F.lit(0)) + F.coalesce("b_amount", F.lit(0))).cast("decimal(38,7)")
-            .alias("amount"))
-        current = self.current_version()
-        nxt = (current or 0) + 1
-        path = self._version_path(nxt)
-        # An uncommitted folder of this version can only be a crashed earlier attempt of this merge;
-        # overwriting replaces that partial output.
-        merged.write.mode("overwrite").parquet(f"{path}/state")
-        done.unionByName(self.spark.createDataFrame([(i,) for i in ids], "batch_id string")).coalesce(1) \
-            .write.mode("overwrite").parquet(f"{path}/batches")
-        self.spark.createDataFrame([(nxt,)], "version int").coalesce(1).write.mode("overwrite") \
-            .parquet(f"{path}/_COMMITTED")
+        ledger = self.spark.createDataFrame([(i,) for i in sorted(self.merged | ids)], "batch_id string")
+        ledger.coalesce(1).write.mode("overwrite").parquet(self._path("ledger", number))
+        self.merges, self.merged = number, self.merged | ids
+        if number - self.folded >= self.fold_after:
+            self.state().write.mode("overwrite").parquet(self._path("folded", number))
+            self.folded = number
         return len(ids)
 
+    def state(self) -> DataFrame:
+        """One row per customer after all merged batches."""
+        parts = [self._path("totals", n) for n in range(self.folded + 1, self.merges + 1)]
+        if self.folded:
+            parts.append(self._path("folded", self.folded))
+        if not parts:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*parts).groupBy("customer_id").agg(
+            F.max("last_date").alias("last_date"), F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+            F.sum("amount").cast("decimal(38,7)").alias("amount"))
+
     def read(self) -> DataFrame:
         """``customer_id, last_date, frequency, monetary`` (monetary rounded half to even when read)."""
         return self.state().select("customer_id", "last_date", F.size("days").cast("bigint").alias("frequency"),

@@ -1,7 +1,10 @@
 """CSV round trips, dated exports, restart-safe ingestion, the incremental RFM state and streaming jobs."""
 
 import datetime as dt
+import glob
 import os
+import shutil
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from segmentary.plans import jobs
 from segmentary.plans import reference_sql as sql
 from segmentary.sources import csv as csv_io
 from segmentary.sources import tables
-from segmentary.sources.ingest import PurchaseIngest
 from segmentary.streaming import purchases as streams
+from segmentary.streaming.ingest import PurchaseIngest
 
 from .compare import assert_same
 
@@ -67,51 +70,81 @@ def _landing(spark, data_dir, folder):
 
 
 def test_ingest_is_restart_safe(spark, scratch, sf0001):
-    landing = _landing(spark, sf0001, os.path.join(scratch, "landing"))
-    table = os.path.join(scratch, "table")
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "table")
     catalogue = tables.read_catalogue(spark, sf0001)
-    first = PurchaseIngest(spark, landing, table, catalogue)
-    files = first.pending()
-    run = first.run(5)
-    counts = {r["file"]: (r["loaded"], r["rejected"]) for r in run.counts.collect()}
-    assert len(counts) == 5 and all(a + b > 0 for a, b in counts.values())
-    # A crash after the data write but before the ledger entry: the run is redone with the same files.
-    crashed = PurchaseIngest(spark, landing, table, catalogue)
-    nxt = crashed.pending()[:4]
-    import hashlib
-    run_id = hashlib.sha1("\n".join(sorted(nxt)).encode("utf-8")).hexdigest()[:20]
-    spark.createDataFrame([(run_id, f) for f in nxt], "run string, file string").write.parquet(
-        os.path.join(table, "manifests", f"run={run_id}"))
-    crashed._load(run_id, nxt)
-    again = PurchaseIngest(spark, landing, table, catalogue)
-    assert again.run(2).files == sorted(nxt)
-    again.run_all(max_files_per_run=7)
-    again.run(None)
-    assert again.pending() == [] and len(again.loaded_files()) == len(files)
-    assert_same(again.lines(), sf0001, sql.LOADED_LINES_SQL)
+    files = sorted(glob.glob(os.path.join(_landing(spark, sf0001, os.path.join(scratch, "all")), "*", "*.parquet")))
+    os.mkdir(landing)
+    odd_names = ["till 1.parquet", "a+b.parquet", "50%20off.parquet"]
+    for i, file in enumerate(files[:10]):
+        shutil.copy(file, os.path.join(landing, odd_names[i] if i < 3 else f"{i}.parquet"))
+    PurchaseIngest(spark, landing, table, catalogue).run(files_per_batch=4)
+    for i, file in enumerate(files[10:], 10):
+        shutil.copy(file, os.path.join(landing, f"{i}.parquet"))
+    loader = PurchaseIngest(spark, landing, table, catalogue)
+    loader.run()
+    loader.run()
+    assert_same(loader.lines(), sf0001, sql.LOADED_LINES_SQL)
+    counts = {os.path.basename(r["landed_file"]): (r["loaded"], r["rejected"]) for r in loader.file_counts().collect()}
+    assert set(odd_names) <= set(counts) and len(counts) == len(files)
+    assert sum(loaded for loaded, _ in counts.values()) == loader.lines().count()
+    assert sum(rejected for _, rejected in counts.values()) == loader.quarantine().count() > 0
 
 
 def test_incremental_state_matches_batch(spark, scratch, sf0001):
-    i = jobs.Inputs(spark, sf0001)
-    clean = i.clean.withColumn("batch_id", F.date_format("received_at", "yyyy-MM-dd"))
+    clean = jobs.Inputs(spark, sf0001).clean.withColumn("batch_id", F.date_format("received_at", "yyyy-MM-dd"))
     days = sorted(r[0] for r in clean.select("batch_id").distinct().collect())
-    state = RfmState(spark, os.path.join(scratch, "state"))
-    half = days[len(days) // 2]
-    assert state.merge(clean.filter(F.col("batch_id") <= half)) > 0
-    v = state.current_version()
-    assert state.merge(clean.filter(F.col("batch_id") <= half)) == 0 and state.current_version() == v
-    resumed = RfmState(spark, os.path.join(scratch, "state"))
+    state = RfmState(spark, os.path.join(scratch, "state"), fold_after=3)
+    early, late = F.col("batch_id") <= days[-6], F.col("batch_id") > days[-2]
+    assert state.merge(clean.filter(early)) > 0
+    assert state.merge(clean.filter(early)) == 0
+    for day in days[-5:-2]:
+        state.merge(clean.filter(F.col("batch_id") == day))
+    # A restart finds what was merged, also when a merge stopped before its ledger was written.
+    clean.filter(late).limit(5).write.parquet(os.path.join(scratch, "state", "totals", f"{state.merges + 1:09d}"))
+    resumed = RfmState(spark, os.path.join(scratch, "state"), fold_after=3)
+    assert resumed.merged == state.merged and resumed.folded == state.folded > 0
     resumed.merge(clean)
     assert_same(resumed.read(), sf0001, sql.RFM_STATE_SQL)
 
 
+def _purchases(spark, rows, path):
+    """Made-up purchase lines of product 1: ``(customer, date text, received at)``."""
+    lines = [(customer, day, 1, Decimal(2), dt.datetime.fromisoformat(at + "+00:00"), "till") for customer, day, at in rows]
+    spark.createDataFrame(lines, tables.PURCHASES_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_daily_revenue_deadline_and_order(spark, scratch):
+    catalogue = spark.createDataFrame([(1, "Tea", Decimal("1.50"), "Drinks")], tables.CATALOGUE_SCHEMA)
+    landing = os.path.join(scratch, "landing")
+    cfg = streams.StreamConfig(landing=landing, out_dir=os.path.join(scratch, "out"))
+    expected = {dt.date(2023, 1, 1): (3, 2, 9.0, 2), dt.date(2023, 2, 20): (1, 0, 3.0, 0)}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in (zone, "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            cfg.landing, cfg.out_dir = f"{landing}-{other[:3]}", os.path.join(scratch, other[:3])
+            # The second line comes out of order, while its day is open.
+            _purchases(spark, [(7, "1-1-2023", "2023-01-05T10:00:00"), (7, "1-1-2023", "2023-01-02T10:00:00")], cfg.landing)
+            streams.daily_revenue_stream(spark, catalogue, cfg)
+            # The last second of the allowance, the first one after it, and a day without a known customer.
+            _purchases(spark, [(8, "1-1-2023", "2023-01-31T23:59:59"), (9, "1-1-2023", "2023-02-01T00:00:00"),
+                               (None, "20-2-2023", "2023-02-20T08:00:00")], cfg.landing)
+            streams.daily_revenue_stream(spark, catalogue, cfg)
+            # In time by its own clock, but its day has closed.
+            _purchases(spark, [(7, "1-1-2023", "2023-01-20T00:00:00")], cfg.landing)
+            rows = streams.daily_revenue_stream(spark, catalogue, cfg).collect()
+            assert {r["order_date"]: tuple(r)[1:] for r in rows} == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_streams_match_batch(spark, scratch, sf0001):
     landing = _landing(spark, sf0001, os.path.join(scratch, "landing"))
     catalogue = tables.read_catalogue(spark, sf0001)
 
     def cfg(name, per_trigger=5):
         return streams.StreamConfig(landing=landing, out_dir=os.path.join(scratch, name),
-                                    max_files_per_trigger=per_trigger)
+                                    max_files_per_trigger=per_trigger, fold_after=3)
 
     assert_same(streams.clean_lines_stream(spark, catalogue, cfg("clean")), sf0001, sql.CLEAN_LINES_SQL)
     assert_same(streams.cleaning_audit_stream(spark, catalogue, cfg("audit")), sf0001, sql.CLEANING_AUDIT_SQL)
