@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_day_month_year
@@ -56,9 +56,9 @@ def parse_dates(purchases: DataFrame) -> DataFrame:
     )
 
 
-def count_invalid_dates(parsed: DataFrame) -> DataFrame:
-    """One row: the number of lines whose date is missing or invalid."""
-    return parsed.agg(F.count_if(F.col("order_date").isNull()).alias("invalid_dates"))
+def observe_invalid_dates(parsed: DataFrame, seen: Observation) -> DataFrame:
+    """Count the lines whose date is missing or invalid as ``invalid_dates`` of ``seen``, while they pass by."""
+    return parsed.observe(seen, F.count_if(F.col("order_date").isNull()).alias("invalid_dates"))
 
 
 def filter_report_window(parsed: DataFrame, date_from, date_to) -> DataFrame:
@@ -142,6 +142,23 @@ def quarantine_lines(purchases: DataFrame, catalogue: DataFrame, date_from, date
     )
 
 
+def _audit_counts(mode: str) -> list:
+    """The counters of flagged lines that an audit is made of."""
+    in_window = ~F.col("bad_date") & ~F.col("outside_window")
+    line_level_bad = F.col("first_match") & (F.col("bad_date") | F.col("outside_window"))
+    if mode == "default":
+        bad, looked_at = line_level_bad, in_window
+    elif mode == "all_lines":
+        bad, looked_at = F.col("first_match") & F.col("outside_window"), F.lit(True)
+    else:
+        raise ValueError(f"unknown audit mode {mode!r}")
+    return [F.count_if(bad).alias("bad_date"),
+            F.count_if(looked_at & F.col("non_positive_amount")).alias("non_positive_amount"),
+            F.count_if(looked_at & F.col("missing_name")).alias("missing_name"),
+            F.count_if(line_level_bad).alias("_bad_lines"), F.count_if(in_window).alias("_in_window_rows"),
+            F.count_if(F.col("clean")).alias("clean_rows")]
+
+
 def cleaning_audit(purchases: DataFrame, catalogue: DataFrame, date_from, date_to,
                    mode: str = "default") -> DataFrame:
     """Counters of removed lines, in one pass over the joined lines.
@@ -151,26 +168,7 @@ def cleaning_audit(purchases: DataFrame, catalogue: DataFrame, date_from, date_t
     window and the amount and name counters look at all joined rows. ``counter_sum`` adds the three
     (overlaps count twice); ``removed`` is the true number of removed rows and ``clean_rows`` the clean ones.
     """
-    if mode not in ("default", "all_lines"):
-        raise ValueError(f"unknown audit mode {mode!r}")
-    f = flag_lines(purchases, catalogue, date_from, date_to)
-    in_window = ~F.col("bad_date") & ~F.col("outside_window")
-    line_level_bad = F.col("first_match") & (F.col("bad_date") | F.col("outside_window"))
-    if mode == "default":
-        bad = F.count_if(line_level_bad)
-        non_pos = F.count_if(in_window & F.col("non_positive_amount"))
-        missing = F.count_if(in_window & F.col("missing_name"))
-    else:
-        bad = F.count_if(F.col("first_match") & F.col("outside_window"))
-        non_pos = F.count_if(F.col("non_positive_amount"))
-        missing = F.count_if(F.col("missing_name"))
-    agg = f.agg(
-        bad.alias("bad_date"), non_pos.alias("non_positive_amount"), missing.alias("missing_name"),
-        F.count_if(line_level_bad).alias("_bad_lines"),
-        F.count_if(in_window).alias("_in_window_rows"),
-        F.count_if(F.col("clean")).alias("clean_rows"),
-    )
-    return agg.select(
+    return flag_lines(purchases, catalogue, date_from, date_to).agg(*_audit_counts(mode)).select(
         "bad_date", "non_positive_amount", "missing_name",
         (F.col("bad_date") + F.col("non_positive_amount") + F.col("missing_name")).alias("counter_sum"),
         (F.col("_bad_lines") + F.col("_in_window_rows") - F.col("clean_rows")).alias("removed"),
@@ -178,6 +176,24 @@ def cleaning_audit(purchases: DataFrame, catalogue: DataFrame, date_from, date_t
     )
 
 
+def clean_and_audit(purchases: DataFrame, catalogue: DataFrame, date_from, date_to, seen: Observation,
+                    mode: str = "default") -> DataFrame:
+    """The clean lines, with the counters of :func:`cleaning_audit` gathered by ``seen`` in the same pass.
+
+    Read them with :func:`observed_audit` once the lines have been computed.
+    """
+    flagged = flag_lines(purchases, catalogue, date_from, date_to).observe(seen, *_audit_counts(mode))
+    return flagged.filter("clean").select(*AMOUNT_COLUMNS)
+
+
+def observed_audit(seen: Observation) -> dict:
+    """The audit counters gathered by :func:`clean_and_audit`."""
+    counts = seen.get
+    audit = {name: counts[name] for name in ("bad_date", "non_positive_amount", "missing_name")}
+    return audit | {"counter_sum": sum(audit.values()), "clean_rows": counts["clean_rows"],
+                    "removed": counts["_bad_lines"] + counts["_in_window_rows"] - counts["clean_rows"]}
+
+
 def catalogue_audit(catalogue: DataFrame) -> DataFrame:
     """Catalogue rows that would spoil line amounts, with one flag per problem; repeats kept."""
     cat = catalogue.select(

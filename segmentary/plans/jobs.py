@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (cleaning, clustering, evaluation, features, history, playbook as pb, profiling, reports,
@@ -77,11 +77,14 @@ def rename_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rename_positional(tables.raw_table(spark, data_dir, "purchases"))
 
 
-def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase line with its parsed date (NULL when invalid); the invalid-date count is recorded."""
-    parsed = cleaning.parse_dates(tables.read_purchases(spark, data_dir))
-    side.record_table(spark, "parse_dates", "invalid_dates", cleaning.count_invalid_dates(parsed))
-    return parsed
+def parse_dates(spark: SparkSession, data_dir: str, seen: Observation | None = None) -> DataFrame:
+    """Every purchase line with its parsed date (NULL when invalid).
+
+    The number of invalid dates is counted in the same pass: ``seen.get["invalid_dates"]`` after the lines have
+    been computed. Without ``seen`` it is reported to the session's query listeners as ``parse_dates``.
+    """
+    return cleaning.observe_invalid_dates(
+        cleaning.parse_dates(tables.read_purchases(spark, data_dir)), seen or Observation("parse_dates"))
 
 
 def filter_report_window(spark: SparkSession, data_dir: str) -> DataFrame:
