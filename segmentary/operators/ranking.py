@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +32,7 @@ class _Target:
     key: tuple
     tid: int
     rank: int
+    slot: int = 0           # position among the targets of its key
     lo: object = None       # bracket bounds (None = unbounded)
     hi: object = None
     below: int = 0          # rows of the key with value < lo
@@ -43,23 +46,25 @@ def _key_schema(df: DataFrame, key_cols: list[str]) -> list[T.StructField]:
     return [df.schema[c] for c in key_cols]
 
 
-def _targets_frame(spark: SparkSession, values: DataFrame, key_cols: list[str], value_col: str,
-                   targets: list[_Target]) -> DataFrame:
-    fields = _key_schema(values, key_cols) + [
-        T.StructField("_target", T.IntegerType()),
-        T.StructField("_lo", values.schema[value_col].dataType),
-        T.StructField("_hi", values.schema[value_col].dataType),
-    ]
-    rows = [tuple(t.key) + (t.tid, t.lo, t.hi) for t in targets]
-    return spark.createDataFrame(rows, T.StructType(fields))
+def _between(value: Column, lo: str, hi: str) -> Column:
+    return (F.col(lo).isNull() | (value >= F.col(lo))) & (F.col(hi).isNull() | (value <= F.col(hi)))
+
 
+def _with_brackets(values: DataFrame, key_cols: list[str], value_col: str, targets: list[_Target]) -> DataFrame:
+    """Every row beside the brackets of its key, one pair of columns ``_lo<slot>, _hi<slot>`` per target.
 
-def _in_band(values: DataFrame, key_cols: list[str], value_col: str, brackets: DataFrame) -> DataFrame:
-    v = F.col(value_col)
-    joined = values.join(F.broadcast(brackets), on=key_cols, how="inner")
-    return joined.withColumn(
-        "_band", (F.col("_lo").isNull() | (v >= F.col("_lo"))) & (F.col("_hi").isNull() | (v <= F.col("_hi")))
-    ).withColumn("_below", F.col("_lo").isNotNull() & (v < F.col("_lo")))
+    Rows are not copied per target: the aggregations look at all brackets of a row at once.
+    """
+    slots = range(1 + max(t.slot for t in targets))
+    bounds: dict[tuple, dict[int, tuple]] = {}
+    for t in targets:
+        bounds.setdefault(t.key, {})[t.slot] = (t.lo, t.hi)
+    kind = values.schema[value_col].dataType
+    fields = [T.StructField(f"{side}{i}", kind) for i in slots for side in ("_lo", "_hi")]
+    # A key with fewer targets repeats one of its brackets, which adds no rows to look at.
+    rows = [key + tuple(v for i in slots for v in found.get(i, next(iter(found.values())))) for key, found in bounds.items()]
+    brackets = values.sparkSession.createDataFrame(rows, T.StructType(_key_schema(values, key_cols) + fields))
+    return values.join(F.broadcast(brackets), on=key_cols, how="inner")
 
 
 def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
@@ -89,29 +94,35 @@ def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
         if not 1 <= t.rank <= t.band:
             raise ValueError(f"rank {t.rank} outside 1..{t.band} for key {t.key}")
 
+    taken: dict[tuple, int] = {}
+    for t in state:
+        t.slot = taken.get(t.key, 0)
+        taken[t.key] = t.slot + 1
+    slots, v = range(max(taken.values())), F.col(value_col)
+
     per_target = max(1, band_limit // max(1, len(state)))
     settled = {id(t) for t in state if t.band <= per_target}
     # Every round settles a bracket or shrinks it by a tenth at least.
     while wide := [t for t in state if id(t) not in settled]:
-        brackets = _targets_frame(spark, values, key_cols, value_col, wide)
-        banded = _in_band(values, key_cols, value_col, brackets).filter("_band")
         probs = [i / grid for i in range(grid + 1)]
-        proposals = banded.groupBy(*key_cols, "_target").agg(
-            F.percentile_approx(value_col, probs, 4 * grid).alias("_q")).collect()
-        by_target = {(tuple(r[c] for c in key_cols), r["_target"]): r["_q"] for r in proposals}
+        used = range(1 + max(t.slot for t in wide))
+        proposals = _with_brackets(values, key_cols, value_col, wide).groupBy(*key_cols).agg(*[
+            F.percentile_approx(F.when(_between(v, f"_lo{i}", f"_hi{i}"), v), probs, 4 * grid).alias(f"_q{i}")
+            for i in used]).collect()
+        by_key = {tuple(r[c] for c in key_cols): r for r in proposals}
         previous = {id(t): (t.lo, t.hi, t.below, t.band) for t in wide}
         for t in wide:
-            q = by_target[(t.key, t.tid)]
+            q = by_key[t.key][f"_q{t.slot}"]
             local = t.rank - t.below
             i_lo = max(0, math.floor((local - 1) / t.band * grid) - 2)
             i_hi = min(grid, math.ceil(local / t.band * grid) + 2)
             t.lo, t.hi = q[i_lo], q[i_hi]
-        brackets = _targets_frame(spark, values, key_cols, value_col, wide)
-        counted = _in_band(values, key_cols, value_col, brackets).groupBy(*key_cols, "_target").agg(
-            F.count_if("_below").alias("below"), F.count_if("_band").alias("band")).collect()
-        by_target = {(tuple(r[c] for c in key_cols), r["_target"]): (r["below"], r["band"]) for r in counted}
+        counted = _with_brackets(values, key_cols, value_col, wide).groupBy(*key_cols).agg(*[
+            F.count_if(test).alias(f"{name}{i}") for i in used for name, test in (
+                ("_below", v < F.col(f"_lo{i}")), ("_band", _between(v, f"_lo{i}", f"_hi{i}")))]).collect()
+        by_key = {tuple(r[c] for c in key_cols): r for r in counted}
         for t in wide:
-            below, band = by_target.get((t.key, t.tid), (0, 0))
+            below, band = by_key[t.key][f"_below{t.slot}"], by_key[t.key][f"_band{t.slot}"]
             old_lo, old_hi, old_below, old_band = previous[id(t)]
             if not below < t.rank <= below + band:
                 # The proposal missed (approximation error); keep the previous bracket and settle.
@@ -123,13 +134,16 @@ def order_statistics(values: DataFrame, key_cols: list[str], value_col: str,
             if band <= per_target or t.lo == t.hi or band * 10 > old_band * 9:
                 settled.add(id(t))
 
-    brackets = _targets_frame(spark, values, key_cols, value_col, state)
-    histogram = (_in_band(values, key_cols, value_col, brackets).filter("_band")
-                 .groupBy(*key_cols, "_target", value_col).agg(F.count("*").alias("_n")))
+    in_any = reduce(or_, [_between(v, f"_lo{i}", f"_hi{i}") for i in slots])
+    histogram = (_with_brackets(values, key_cols, value_col, state).filter(in_any)
+                 .groupBy(*key_cols, value_col).agg(F.count("*").alias("_n")))
+    kind = values.schema[value_col].dataType
+    ranks = spark.createDataFrame([t.key + (t.tid, t.rank - t.below, t.lo, t.hi) for t in state], T.StructType(
+        _key_schema(values, key_cols) + [T.StructField("_target", T.IntegerType()), T.StructField("_rank", T.LongType()),
+                                         T.StructField("_lo", kind), T.StructField("_hi", kind)]))
     upto = Window.partitionBy(*key_cols, "_target").orderBy(value_col)
-    ranks = spark.createDataFrame([t.key + (t.tid, t.rank - t.below) for t in state], T.StructType(
-        _key_schema(values, key_cols) + [T.StructField("_target", T.IntegerType()), T.StructField("_rank", T.LongType())]))
-    found = (histogram.withColumn("_upto", F.sum("_n").over(upto)).join(F.broadcast(ranks), key_cols + ["_target"])
+    found = (histogram.join(F.broadcast(ranks), key_cols).filter(_between(v, "_lo", "_hi"))
+             .withColumn("_upto", F.sum("_n").over(upto))
              .filter("_upto >= _rank and _upto - _n < _rank").collect())
     below = {(t.key, t.tid): t.below for t in state}
     out = {}
