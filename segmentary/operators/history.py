@@ -99,14 +99,35 @@ def snapshot_rfm(clean: DataFrame, snapshots: list[dt.date]) -> DataFrame:
         F.col("frequency").cast("bigint"), money_double("_total").alias("monetary"))
 
 
-def monthly_segment_snapshots(purchases: DataFrame, catalogue: DataFrame, date_from, date_to,
-                              rules=DEFAULT_RULES) -> DataFrame:
-    """Segment sizes and revenue at every month end of the window (window start to that month end)."""
+def labeled_snapshots(purchases: DataFrame, catalogue: DataFrame, date_from, date_to, rules=DEFAULT_RULES) -> DataFrame:
+    """Every known customer's scores and segment at every month end (window start to that month end)."""
     lo, hi = as_date(date_from), as_date(date_to)
     snaps = [s for s in month_ends(lo, hi) if s <= hi]
     clean = clean_transactions(purchases, catalogue, lo, hi)
     rfm = snapshot_rfm(clean, snaps).persist()
-    labeled = label_segments(quartile_scores(rfm, ["snapshot_date"]), rules)
-    return labeled.groupBy("snapshot_date", "segment_label").agg(
+    return label_segments(quartile_scores(rfm, ["snapshot_date"]), rules)
+
+
+def segment_history(snapshots: DataFrame) -> DataFrame:
+    """Each customer's segments as periods of month ends, from labelled snapshots.
+
+    Month ends in a row with the same label form one period, so periods neither overlap nor leave gaps. The
+    latest snapshot of all tells which periods are current.
+    """
+    by_date = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    last = snapshots.agg(F.max("snapshot_date")).first()[0]
+    changed = ~F.col("segment_label").eqNullSafe(F.lag("segment_label").over(by_date))
+    periods = snapshots.select("customer_id", "snapshot_date", "segment_label", changed.cast("int").alias("changed")).select(
+        "customer_id", "snapshot_date", "segment_label", F.sum("changed").over(by_date).alias("period"))
+    return periods.groupBy("customer_id", "period", "segment_label").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("valid_to"),
+        F.count("*").cast("int").alias("months")).select(
+        "customer_id", "segment_label", "valid_from", "valid_to", "months", (F.col("valid_to") == F.lit(last)).alias("is_current"))
+
+
+def monthly_segment_snapshots(purchases: DataFrame, catalogue: DataFrame, date_from, date_to,
+                              rules=DEFAULT_RULES) -> DataFrame:
+    """Segment sizes and revenue at every month end of the window (window start to that month end)."""
+    return labeled_snapshots(purchases, catalogue, date_from, date_to, rules).groupBy("snapshot_date", "segment_label").agg(
         F.count("*").cast("bigint").alias("customers"),
         F.bround(F.sum(F.col("monetary").cast(MONEY)), 2).cast("double").alias("revenue"))

@@ -190,12 +190,41 @@ def interpolated_quantiles(values: DataFrame, key_cols: list[str], value_col: st
     return out
 
 
+def _text_part(text: Column, number: int) -> Column:
+    """Six bytes of a text, from byte ``6 * number``, as a number that sorts as they do and is exact as a DOUBLE."""
+    part = F.substring(text.cast("binary"), 6 * number + 1, 6)
+    return F.conv(F.rpad(F.hex(part), 12, "0"), 16, 10).cast("long") * 8 + F.octet_length(part)
+
+
+def _ids_at(rows: DataFrame, key_cols: list[str], id_col: str, ranks: dict[tuple, int], sizes: dict[tuple, int],
+            band_limit: int) -> dict[tuple, object]:
+    """The id at one rank of each key. Text ids are found six bytes at a time, among the ids that share the bytes before."""
+    def search(df: DataFrame, col: str) -> dict[tuple, tuple]:
+        found = order_statistics(df, key_cols, col, [(k, 0, rank) for k, rank in ranks.items()], band_limit=band_limit, sizes=sizes)
+        return {k: found[(k, 0)] for k in ranks}
+
+    if not isinstance(rows.schema[id_col].dataType, T.StringType):
+        return {k: found[0] for k, found in search(rows, id_col).items()}
+    fields, number = _key_schema(rows, key_cols) + [T.StructField("_part", T.LongType())], 0
+    while True:
+        parts = rows.select(*key_cols, id_col, _text_part(F.col(id_col), number).alias("_part"))
+        found = search(parts, "_part")
+        shared = rows.sparkSession.createDataFrame([k + (value,) for k, (value, _, _) in found.items()], T.StructType(fields))
+        rows = parts.join(F.broadcast(shared), key_cols + ["_part"]).drop("_part")
+        ranks = {k: ranks[k] - less for k, (_, less, _) in found.items()}
+        sizes = {k: equal for k, (_, _, equal) in found.items()}
+        # An empty part means that all bytes have been compared.
+        if all(equal == 1 or value == 0 for value, _, equal in found.values()):
+            return {tuple(r[:-1]): r[-1] for r in rows.groupBy(*key_cols).agg(F.min(id_col)).collect()}
+        number += 1
+
+
 def rank_cut_keys(long: DataFrame, key_cols: list[str], value_col: str, id_col: str,
                   targets: list[tuple[tuple, int, int]], band_limit: int = BAND_LIMIT,
                   sizes: dict | None = None) -> dict[tuple[tuple, int], tuple]:
     """Exact ``(value, id)`` of the row at each rank when rows are ordered by value, then id.
 
-    Ids must be unique within a key. A first search finds each target's value and how many rows sort
+    Ids are numbers or texts (in the order of their bytes), unique within a key. A first search finds each target's value and how many rows sort
     before it; a second search over the ids of the rows holding that value finds the id, so a value shared
     by a third of all rows is handled like any other.
     """
@@ -210,7 +239,6 @@ def rank_cut_keys(long: DataFrame, key_cols: list[str], value_col: str, id_col:
     picked = [(tuple(k), tid, rank) + tuple(first[(tuple(k), tid)]) for k, tid, rank in targets]
     ties = spark.createDataFrame([k + (tid, v) for k, tid, _, v, _, _ in picked], T.StructType(fields))
     tied_rows = long.join(F.broadcast(ties), on=key_cols + [value_col], how="inner")
-    second = order_statistics(
-        tied_rows, key_cols + ["_tid"], id_col, [(k + (tid,), tid, rank - lt) for k, tid, rank, _, lt, _ in picked],
-        band_limit=band_limit, sizes={k + (tid,): eq for k, tid, _, _, _, eq in picked})
-    return {(k, tid): (v, second[(k + (tid,), tid)][0]) for k, tid, _, v, _, _ in picked}
+    ids = _ids_at(tied_rows, key_cols + ["_tid"], id_col, {k + (tid,): rank - lt for k, tid, rank, _, lt, _ in picked},
+                  {k + (tid,): eq for k, tid, _, _, _, eq in picked}, band_limit)
+    return {(k, tid): (v, ids[k + (tid,)]) for k, tid, _, v, _, _ in picked}

@@ -61,7 +61,7 @@ def _cut_table(spark, rfm: DataFrame, group_cols: list[str], sizes: dict, cuts:
     fields = [rfm.schema[c] for c in group_cols] + [T.StructField("_n", T.LongType())]
     for m in METRICS:
         for b in (1, 2, 3):
-            fields += [T.StructField(f"_{m}_v{b}", T.DoubleType()), T.StructField(f"_{m}_i{b}", T.LongType())]
+            fields += [T.StructField(f"_{m}_v{b}", T.DoubleType()), T.StructField(f"_{m}_i{b}", rfm.schema["customer_id"].dataType)]
     rows = []
     for key, n in sizes.items():
         row = list(key) + [n]
@@ -125,7 +125,7 @@ def approx_quartile_scores(rfm: DataFrame, accuracy: int = 100_000) -> DataFrame
     The value at each boundary rank comes from ``percentile_approx``; ties at that value are split by an
     approximate quantile of their customer ids, so a large tie is still cut near the right rank. A
     customer can only be scored differently from the exact method when its rank lies within about
-    ``n / accuracy`` of a boundary.
+    ``n / accuracy`` of a boundary. Customer ids must be numbers here.
     """
     spark = rfm.sparkSession
     n = rfm.count()

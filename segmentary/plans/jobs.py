@@ -500,6 +500,12 @@ def monthly_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_segment_snapshots(i.purchases, i.catalogue, i.date_from, i.date_to)
 
 
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's segment as validity periods, so that a campaign can be judged by the segment of its time."""
+    i = Inputs(spark, data_dir)
+    return history.segment_history(history.labeled_snapshots(i.purchases, i.catalogue, i.date_from, i.date_to))
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality counts of the raw purchases and catalogue."""
     return profiling.data_quality_report(tables.raw_table(spark, data_dir, "purchases"),

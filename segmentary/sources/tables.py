@@ -28,6 +28,9 @@ PURCHASES_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
 ])
 
+# Uploaded purchases, whose customer ids may be any text.
+UPLOAD_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()), *PURCHASES_SCHEMA.fields[1:]])
+
 CATALOGUE_SCHEMA = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("product_name", T.StringType()),

@@ -1,7 +1,10 @@
 """Migration, month-end snapshots and the data-quality report against plain SQL of the same results."""
 
+import datetime as dt
+
 import pytest
 
+from segmentary.operators import history
 from segmentary.plans import jobs
 from segmentary.plans import reference_sql as sql
 
@@ -16,6 +19,19 @@ def test_history_and_quality(spark, request, folder):
     assert_same(jobs.data_quality_report(spark, data_dir), data_dir, sql.DATA_QUALITY_SQL)
 
 
+def test_segment_history(spark, odd):
+    assert_same(jobs.segment_history(spark, odd), odd, sql.SEGMENT_HISTORY_SQL)
+
+
+def test_label_that_returns_starts_a_new_period(spark):
+    days = [dt.date(2024, m, 28) for m in (1, 2, 3, 4)]
+    rows = [(1, d, label) for d, label in zip(days, "AABA")] + [(2, days[2], "B"), (2, days[3], "B")]
+    got = history.segment_history(spark.createDataFrame(rows, "customer_id long, snapshot_date date, segment_label string"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, "A", days[0], days[1], 2, False), (1, "A", days[3], days[3], 1, True), (1, "B", days[2], days[2], 1, False),
+        (2, "B", days[2], days[3], 2, True)]
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_segment_value_trend(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -23,8 +39,6 @@ def test_segment_value_trend(spark, request, folder):
 
 
 def test_report_window_defaults_to_date_bounds(spark, sf0001, scratch):
-    import datetime as dt
-
     from segmentary.plans import workflows
     from segmentary.sources import tables
 
