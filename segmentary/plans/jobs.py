@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (cleaning, clustering, evaluation, features, history, playbook as pb, profiling, reports,
+from ..operators import (cleaning, clustering, evaluation, features, history, offers, playbook as pb, profiling, reports,
                          rfm as rfm_ops, rules, scoring, silhouette, stats)
 from ..session import work_path
 from ..sources import csv as csv_io
@@ -247,6 +247,11 @@ def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_category_mix(i.clean, i.labeled)
 
 
+def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five products per customer that buyers of its products often buy and it doesn't yet."""
+    return offers.cross_sell_offers(Inputs(spark, data_dir).clean)
+
+
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` labelled customers by customer id (a top-n, not a sample)."""
     return Inputs(spark, data_dir).labeled.orderBy("customer_id").limit(n)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "segmentary", shuffle_partitions: int = 8,
@@ -54,3 +55,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder, for intermediate tables that must survive executor loss."""
     return os.path.join(checkpoint_dir(spark), *parts)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table below the shared checkpoint folder and read it back, which cuts its lineage."""
+    path = work_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
