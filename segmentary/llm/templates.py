@@ -54,7 +54,7 @@ def leaf_templates(lines: DataFrame, similarity: float) -> DataFrame:
     return texts.join(fixed, "leaf").where(shares).select("own", "leaf")
 
 
-def drop_recurring_lines(docs: DataFrame, depth: int = 3, similarity: float = 0.7, min_documents: int = 3, text: str = "text",
+def drop_recurring_lines(docs: DataFrame, depth: int = 3, similarity: float = 0.7, min_documents: int = 2, text: str = "text",
                          key: str = "doc_id") -> DataFrame:
     """``key``, the remaining ``text`` and ``n_dropped`` lines for every row of ``docs``.
 
@@ -77,5 +77,5 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, similarity: float = 0.
 
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs in three or more documents."""
+    """Every document without the lines whose template recurs in two or more documents."""
     return drop_recurring_lines(read(spark, data_dir, "documents"))
