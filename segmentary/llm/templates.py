@@ -1,6 +1,6 @@
 """Drop lines that follow a template found in many documents, such as notices and log lines.
 
-A tree of fixed depth sorts lines by their number of tokens and their first tokens; tokens with a digit are
+A tree of fixed depth sorts lines by their number of tokens and their first tokens; numbers are
 fields from the start. Lines of one leaf that agree with most of its lines in most places share the leaf's
 template, and the places where they differ are its fields. Any other line is a template of its own.
 """
@@ -20,12 +20,13 @@ def _lines(text: Column) -> Column:
 
 
 def _tokens(line: Column) -> Column:
-    """The line's tokens, joined by single spaces, with fields for tokens that have a digit.
+    """The line's tokens, joined by single spaces, with a field for each run of digits.
 
+    A line without letters, such as a row of numbers, has nothing that a template could hold on to, and keeps its digits.
     Lines that need no change, most of them, only pay for the test.
     """
-    spaced = F.when(line.rlike(r"[\t\x0B\f\r]|  "), F.regexp_replace(line, r"[ \t\x0B\f\r]+", " ")).otherwise(line)
-    return F.trim(F.when(line.rlike("[0-9]"), F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*[0-9][^ ]*", FIELD)).otherwise(spaced))
+    spaced = F.trim(F.when(line.rlike(r"[\t\x0B\f\r]|  "), F.regexp_replace(line, r"[ \t\x0B\f\r]+", " ")).otherwise(line))
+    return F.when(line.rlike("[0-9]") & line.rlike(r"\p{L}"), F.regexp_replace(spaced, "[0-9]+", FIELD)).otherwise(spaced)
 
 
 def parse_lines(docs: DataFrame, depth: int, text: str, key: str) -> DataFrame:
