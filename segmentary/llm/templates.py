@@ -1,8 +1,9 @@
 """Drop lines that follow a template found in many documents, such as notices and log lines.
 
-A tree of fixed depth sorts lines by their number of tokens and their first tokens; numbers are
-fields from the start. Lines of one leaf that agree with most of its lines in most places share the leaf's
-template, and the places where they differ are its fields. Any other line is a template of its own.
+A tree of fixed depth sorts lines by their number of tokens and their first tokens; numbers are fields from the
+start. Within a leaf, lines that have a stretch of tokens in common are compared with one line among them, the
+stretch's leader. Those that agree with it in most places share its template, and the places where they differ are
+fields. So a leaf has as many templates as it has groups of similar lines. Any other line is a template of its own.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from .common import let, read, stored
 
 FIELD = "*"
+#: From this many tokens on, two similar lines are enough for a template; fewer tokens may agree by chance.
+LONG = 10
+#: Lengths of the stretches that lines are compared by, in parts of a line. Longer ones bring fewer unrelated lines together.
+SPANS = (1, 2, 4)
 
 
 def _lines(text: Column) -> Column:
@@ -37,22 +42,46 @@ def parse_lines(docs: DataFrame, depth: int, text: str, key: str) -> DataFrame:
     return parsed.withColumn("leaf", F.xxhash64(count, F.substring_index("tokens", " ", depth))).withColumn("own", F.xxhash64("tokens"))
 
 
-def leaf_templates(lines: DataFrame, similarity: float) -> DataFrame:
-    """``own`` and ``leaf`` of the lines that share their leaf's template.
+def _stretches(tokens: Column, depth: int, similarity: float) -> Column:
+    """Hashes of stretches of a line's tokens after the first ``depth``, which all lines of a leaf share.
 
-    A place of the template is fixed if over half of the leaf's lines have the same token there. A line shares the
-    template if it has the fixed token in at least ``similarity`` of all places.
+    The line is cut into one part more than places may differ, so similar lines have at least one part in common.
+    With fewer places than that, all lines of the leaf are similar and share the empty stretch.
     """
+    def hashes(tokens: Column) -> Column:
+        rest, differ = F.size(tokens) - depth, F.floor((1 - similarity) * F.size(tokens) + 1e-9).cast("int")
+        start = lambda part: (depth + F.floor(part * rest / (differ + 1))).cast("int")
+        spans = [F.transform(F.filter(F.sequence(F.lit(0), differ), lambda part, span=span: part + span <= differ + 1), lambda part, span=span: F.xxhash64(
+            part, F.lit(span), F.slice(tokens, start(part) + 1, start(part + span) - start(part)))) for span in SPANS]
+        return F.when(rest > differ, F.concat(*spans)).when(rest > 0, F.array(F.lit(0).cast("long")))
+
+    return let(F.split(tokens, " "), hashes)
+
+
+def _similar(tokens: Column, others: Column, similarity: float) -> Column:
+    """Whether two lines of equally many tokens agree in enough places; places where both have a mere number don't count."""
+    same = F.zip_with(F.split(tokens, " "), F.split(others, " "), lambda a, b: F.when((a != b) | (a != FIELD), a == b))
+    return let(same, lambda found: F.size(F.filter(found, lambda x: x)) >= similarity * F.size(F.filter(found, lambda x: x.isNotNull())))
+
+
+def leaf_templates(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
+    """``own`` and ``template`` of the lines that share a template with other lines of their leaf.
+
+    A line joins the leader that most lines are similar to, among those that it is similar to itself.
+    """
+    lines = lines.where(F.col("tokens").rlike(r"\p{L}"))
     several = lines.groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a <> b").select("leaf")
-    texts = stored(lines.join(several, "leaf").groupBy("leaf", "own").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n")), "leaves")
-    places = texts.select("leaf", "n", F.posexplode(F.split("tokens", " ")).alias("place", "token"))
-    counted = places.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))
-    most = counted.groupBy("leaf", "place").agg(F.max_by("token", F.struct("n", "token")).alias("token"), F.max("n").alias("most"), F.sum("n").alias("all"))
-    placed = F.struct("place", F.when(2 * F.col("most") > F.col("all"), F.col("token")).alias("token"))
-    fixed = most.groupBy("leaf").agg(F.array_sort(F.collect_list(placed)).alias("fixed"))
-    same = F.zip_with(F.split("tokens", " "), "fixed", lambda token, place: token == place["token"])
-    shares = let(same, lambda found: F.size(F.filter(found, lambda x: x)) >= similarity * F.size(found))
-    return texts.join(fixed, "leaf").where(shares).select("own", "leaf")
+    texts = stored(lines.join(several, "leaf").groupBy("leaf", "own").agg(F.first("tokens").alias("tokens")), "leaves")
+    stretches = texts.select("leaf", "own", F.explode(_stretches(F.col("tokens"), depth, similarity)).alias("stretch"))
+    leaders = stretches.groupBy("leaf", "stretch").agg(F.min("own").alias("leader"), F.max("own").alias("last")).where("leader <> last")
+    pairs = stretches.join(leaders, ["leaf", "stretch"]).where("own <> leader").select("own", "leader").distinct()
+    tokens = texts.select("own", "tokens")
+    led = pairs.join(tokens, "own").join(tokens.select(F.col("own").alias("leader"), F.col("tokens").alias("others")), "leader")
+    led = stored(led.where(_similar(F.col("tokens"), F.col("others"), similarity)).select(
+        "own", "leader", (F.size(F.split("tokens", " ")) >= LONG).alias("long")), "led")
+    sizes = led.groupBy("leader").agg((F.count("*") + 1).alias("n"), F.first("long").alias("long")).where("long or n > 2").select("leader", "n")
+    joined = led.select("own", "leader").join(sizes, "leader").unionByName(sizes.withColumn("own", F.col("leader")))
+    return joined.groupBy("own").agg(F.max_by("leader", F.struct("n", "leader")).alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, depth: int = 3, similarity: float = 0.7, min_documents: int = 2, text: str = "text",
@@ -64,7 +93,7 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, similarity: float = 0.
     with a null key are left as they are; rows that share a key count as one document.
     """
     lines = stored(parse_lines(docs.where(F.col(key).isNotNull()), depth, text, key), "lines", compression="zstd")
-    shared = leaf_templates(lines, similarity).withColumnRenamed("leaf", "template")
+    shared = leaf_templates(lines, depth, similarity)
     named = lines.select("key", "line", "own").join(shared, "own", "left").select("key", "line", F.coalesce("template", "own").alias("template"))
     named = stored(named, "templates")
     found = named.groupBy("template", "key").agg(F.lit(1).alias("n")).groupBy("template").agg(F.sum("n").alias("n"), F.min("key").alias("first"))
