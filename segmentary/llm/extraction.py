@@ -2,7 +2,8 @@
 
 Every text block passes points for its length and commas to the elements around it, less to those further
 out. An element's points are discounted by the share of its text that is links. The best element, with the
-siblings that score well beside it, is the article.
+siblings that score well beside it, is the article. Unless the page marks its article, headings and paragraphs
+beside the best element belong to it too, if they are not mostly links.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ MARKS = set("""ad ads advert advertisement adverts alertdialog banner breadcrumb
     contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related search share sharing sidebar social sponsor sponsored subscribe widget""".split())
 ARTICLE = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: Elements that hold text of their own, and so get few points or none.
+TEXTS = (*HEADINGS, "p", "pre", "blockquote", "ol", "ul", "dl", "table")
 
 
 class Element:
@@ -40,6 +44,10 @@ class Element:
     def score(self) -> float:
         return self.points * (1 - self.linked / self.length) if self.length else 0.0
 
+    def is_prose(self) -> bool:
+        """Whether this is a heading, paragraph or the like with few links; a short text may have fewer."""
+        return self.tag in TEXTS and self.linked <= self.length * (0.5 if self.length > 80 else 0.25)
+
     def path(self) -> Iterator[Element]:
         at = self
         while at:
@@ -112,7 +120,10 @@ def main_text(html: str) -> str:
     best = max(holders.values(), key=Element.score)
     # An article or main element around the best one is what the author called the article.
     best = next((x for x in best.path() if x.tag in ARTICLE), best)
-    kept = {id(x) for x in holders.values() if x is best or x.parent is best.parent and x.score() >= best.score() / 5 > 0}
+    while best.tag not in ARTICLE and best.parent and best.parent.length == best.length:
+        best = best.parent
+    beside = [x for x in holders.values() if x.parent is best.parent]
+    kept = {id(x) for x in beside if x is best or x.score() >= best.score() / 5 > 0 or best.tag not in ARTICLE and x.is_prose()}
     return "\n".join(text for element, text in page.blocks if any(id(x) in kept for x in element.path()))
 
 
