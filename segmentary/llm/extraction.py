@@ -29,21 +29,29 @@ MARKS = set("""ad ads advert advertisement adverts alertdialog banner breadcrumb
     contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related search share sharing sidebar social sponsor sponsored subscribe widget""".split())
 ARTICLE = ("article", "main")
+#: Words that stand beside a mark in the names of such elements. Any other word may come from a title, as in "search-algorithms".
+PLAIN = set("""area bar block bottom box button buttons container form icons inner item items left link links list main outer panel
+    post posts right section signup site text thread top widgets wrap wrapper""".split())
+#: An element whose name only contains a mark is dropped if its text is shorter than this, or mostly links.
+SHORT = 100
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: Elements that hold text of their own, and so get few points or none.
 TEXTS = (*HEADINGS, "p", "pre", "blockquote", "ol", "ul", "dl", "table")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "aside", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "aside", "doubtful", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Element | None, aside: bool, doubtful: bool = False):
+        self.tag, self.parent, self.aside, self.doubtful = tag, parent, aside, doubtful
         self.points = self.length = self.linked = 0.0
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.length) if self.length else 0.0
 
+    def is_clutter(self) -> bool:
+        return self.doubtful and (self.length < SHORT or self.linked > self.length / 2)
+
     def is_prose(self) -> bool:
         """Whether this is a heading, paragraph or the like with few links; a short text may have fewer."""
         return self.tag in TEXTS and self.linked <= self.length * (0.5 if self.length > 80 else 0.25)
@@ -61,12 +69,17 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.at = Element("", None, False)
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[tuple[Element, str, int]] = []
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
         self.feed(html)
         self.close()
         self.end_block()
+        clutter = [any(x.is_clutter() for x in element.path()) for element, _, _ in self.blocks]
+        for block, drop in zip(self.blocks, clutter):
+            if drop:
+                self.weigh(*block, -1)
+        self.blocks = [block for block, drop in zip(self.blocks, clutter) if not drop]
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)
@@ -74,15 +87,19 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text and not self.at.aside:
-            self.blocks.append((self.at, text))
-            points = len(text) / 100 + sum(map(text.count, ",，、،"))
-            for distance, element in enumerate(self.at.path()):
-                element.length += len(text)
-                element.linked += min(self.linked, len(text))
-                # A block's own element gets nothing: an article is what holds blocks together.
-                element.points += points / distance if distance else 0
+            self.blocks.append((self.at, text, min(self.linked, len(text))))
+            self.weigh(*self.blocks[-1], 1)
         self.parts, self.linked = [], 0
 
+    def weigh(self, at: Element, text: str, linked: int, sign: int) -> None:
+        """Add a block's length and points to the elements around it, or take them back."""
+        points = len(text) / 100 + sum(map(text.count, ",，、،"))
+        for distance, element in enumerate(at.path()):
+            element.length += sign * len(text)
+            element.linked += sign * linked
+            # A block's own element gets nothing: an article is what holds blocks together.
+            element.points += sign * points / distance if distance else 0
+
     def handle_starttag(self, tag, attrs):
         if tag == "a":
             self.in_link = True
@@ -93,11 +110,15 @@ class Page(HTMLParser):
         self.end_block()
         if tag in BLOCKS and self.at.tag == "p" or tag == self.at.tag == "li":
             self.at = self.at.parent
-        marks = {word for name, value in attrs if name in ("class", "id", "role") for word in re.split(r"[^a-z]+", (value or "").lower())}
+        names = [set(re.findall("[a-z]+", word)) for name, value in attrs if name in ("class", "role") or name == "id" and tag not in HEADINGS
+                 for word in (value or "").lower().split()]
+        marked = [words for words in names if not MARKS.isdisjoint(words)]
+        # Sections are often named after their titles, and so are all parts of an article.
+        doubtful = bool(marked) and all(words - MARKS - PLAIN for words in marked) and (tag == "section" or any(x.tag in ARTICLE for x in self.at.path()))
         hidden = any(name == "hidden" for name, _ in attrs)
         aside = tag in ASIDE or tag == "header" and all(x.tag != "article" for x in self.at.path())
-        aside |= tag not in ("html", "body", *ARTICLE) and (hidden or not MARKS.isdisjoint(marks))
-        self.at = Element(tag, self.at, self.at.aside or aside)
+        aside |= tag not in ("html", "body", *ARTICLE) and (hidden or bool(marked) and not doubtful)
+        self.at = Element(tag, self.at, self.at.aside or aside, doubtful and tag not in ARTICLE)
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -114,7 +135,7 @@ class Page(HTMLParser):
 def main_text(html: str) -> str:
     """The article's blocks, one per line, each with single spaces; empty if the page has no text."""
     page = Page(html)
-    holders = {id(x): x for element, _ in page.blocks for x in element.path()}
+    holders = {id(x): x for element, _, _ in page.blocks for x in element.path()}
     if not holders:
         return ""
     best = max(holders.values(), key=Element.score)
@@ -124,7 +145,7 @@ def main_text(html: str) -> str:
         best = best.parent
     beside = [x for x in holders.values() if x.parent is best.parent]
     kept = {id(x) for x in beside if x is best or x.score() >= best.score() / 5 > 0 or best.tag not in ARTICLE and x.is_prose()}
-    return "\n".join(text for element, text in page.blocks if any(id(x) in kept for x in element.path()))
+    return "\n".join(text for element, text, _ in page.blocks if any(id(x) in kept for x in element.path()))
 
 
 def extract_text(pages: DataFrame, html: str = "html", key: str = "page_id") -> DataFrame:
