@@ -1,8 +1,8 @@
 """From raw documents to shards of training text.
 
 Each stage works on all documents that the stage before it kept. Between stages the documents are written
-to the shared checkpoint folder and read again. Rows that share a ``doc_id`` count as one document and
-share its fate; rows without one are never dropped by a verdict, since none can be traced to them.
+to the shared checkpoint folder and read again. Every row is judged by itself, also if its ``doc_id`` is
+null or repeated.
 """
 
 from __future__ import annotations
@@ -16,23 +16,33 @@ from segmentary.llm.common import held_out, read, stored
 MOST_TOXIC, SHARDS = 0.7, 40
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """The documents with an id of each row in ``_row``, stored so that the ids stay the same."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows", compression="zstd")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are toxic with a probability of 0.7 or more."""
-    labels = read(spark, sf_dir, "labels").where(~held_out("doc_id", 3, 1))
-    toxic = toxicity.score_toxicity(docs, labels).where(F.col("score") >= MOST_TOXIC)
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row(docs)
+    labels = read(spark, sf_dir, "labels").where(~held_out("doc_id", 3, 1)).select("doc_id", "toxic")
+    known = rows.select("doc_id", "_row").join(labels, "doc_id")
+    toxic = toxicity.score_toxicity(rows, known, key="_row").where(F.col("score") >= MOST_TOXIC)
+    return rows.join(toxic.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = simhash.near_duplicates(docs, shingle=4, max_distance=4).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id if any has one."""
+    rows = _with_row(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place")
+    copies = simhash.near_duplicates(rows.select(order, "text"), shingle=4, max_distance=4, key="place").where("place._row <> component_id._row")
+    return rows.join(copies.select("place._row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten words in a row with a benchmark item, or a whole shorter item."""
-    leaks = decontamination.contamination(docs, read(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row(docs)
+    leaks = decontamination.contamination(rows.select(F.col("_row").alias("doc_id"), "text"), read(spark, sf_dir, "benchmark")).where("n_hit > 0")
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,14 @@ def test_stages_keep_columns_and_shard_everything(spark, odd):
     assert mixed.columns == columns
     shards = corpus_pipeline.assign_shards(spark, mixed, odd)
     assert shards.count() == mixed.count() and set(columns) < set(shards.columns)
+
+
+def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark, odd):
+    item = read(spark, odd, "benchmark").where("length(text) > 100").first().text
+    copied, other = "the same few words in every copy of this text", "something else that nobody has written before"
+    docs = spark.createDataFrame([(None, copied), (3, copied), (3, copied), (5, copied), (None, other), (7, item), (7, other + " now"), (None, item)],
+                                 "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs.where(docs.text == copied), odd)
+    assert [tuple(r) for r in left.collect()] == [(3, copied)]
+    left = corpus_pipeline.drop_contaminated(spark, docs.where(docs.text != copied), odd)
+    assert {tuple(r) for r in left.collect()} == {(None, other), (7, other + " now")}
