@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import hash_part, read, stored, with_row_number
+from .common import read, stored, with_row_number
 
 WEIGHTS = (3, 1, 2)
+#: Rows of one source and size that are lined up by one task. Only larger groups are split, so that there are few parts to sum up.
+CROWD = 100_000
 
 
 def count_words(text: Column | str) -> Column:
@@ -51,18 +53,27 @@ def sample_copies(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIG
     rounded down or up. A source without any words gets no copies. The result depends only on the rows and ``seed``.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), size.cast("long").alias("size"), F.col(key).alias("key"))
-    sums = stored(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")), "sources")
-    n = sums.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    targets = source_targets(sums.drop("n"), weights, share, most).withColumnRenamed("source", "of")
-    named = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # no source is a name of its own
-    lined = with_row_number(rows.withColumn("part", hash_part(n, "key")).withColumn("line", named), "place", ["line"], ["size", "part"],
-                            [F.xxhash64("key"), F.col("key")])
+    sizes = stored(rows.groupBy("source", "size").agg(F.count("*").alias("n")), "sizes")
+    sums = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
+    targets = source_targets(sums, weights, share, most).withColumnRenamed("source", "of")
+    lined = with_row_number(_with_parts(rows, sizes), "place", ["line"], ["size", "part"], [F.col("high"), F.xxhash64("key"), F.col("key")])
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     copies = F.floor(expected * (F.col("place") + 1) + offset) - F.floor(expected * F.col("place") + offset)
     return lined.join(targets, F.col("source").eqNullSafe(F.col("of"))).select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
+def _with_parts(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add the name of a row's ``line``, ``high`` (half a hash of its key) and its ``part`` of the rows of one source and size.
+
+    Parts are ranges of the hash, so the order of rows doesn't depend on their number.
+    """
+    line = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("line")  # no source is a name of its own
+    crowds = sizes.where(F.col("n") > CROWD).select(line, "size", F.ceil(F.col("n") / CROWD).alias("parts"))
+    placed = rows.select("*", line, F.shiftrightunsigned(F.xxhash64("key"), 32).alias("high")).join(crowds, ["line", "size"], "left")
+    return placed.withColumn("part", F.coalesce(F.shiftright(F.col("high") * F.col("parts"), 32), F.lit(0))).drop("parts")
+
+
 def mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as many times as it is taken, with unchanged columns."""
     taken = sample_copies(docs, count_words(text), **options).where("copies > 0")

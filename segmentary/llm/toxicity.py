@@ -1,10 +1,10 @@
 """Score texts for toxicity by the nearest labelled examples.
 
-A text becomes a TF-IDF vector over the terms that mark toxic examples: words and word beginnings that are
-found in toxic examples far more often than chance allows. Its nearest examples by exact cosine are found in
-an inverted index whose postings are cut into blocks of examples, each with the largest weight of every
-term; a block whose best possible similarity is too low is never read. The neighbours vote by similarity,
-and a logistic curve turns the vote into a probability. The neighbours are returned as evidence.
+A text becomes a TF-IDF vector over all its words. Words and word beginnings that are found in toxic examples far more
+often than chance allows weigh more. The nearest examples by exact cosine are found in an inverted index whose postings
+are cut into blocks of examples, each with the largest weight of every term; a block whose best possible similarity is
+too low is never read. The neighbours vote by squared similarity, and a logistic curve turns the vote into a
+probability. The neighbours are returned as evidence.
 """
 
 from __future__ import annotations
@@ -14,57 +14,66 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from .common import held_out, read, stored, text_bytes, text_slices
 from .words import LETTERS, LOWER, find_words, mix, word_keys
 
-#: Bytes of the word beginnings that count as terms beside the whole word.
+#: Bytes of the word beginnings that count as terms of their own beside the whole word.
 STEMS = (4, 5, 6, 7, 8)
+#: Examples in a block of the index.
 BLOCK = 64
+#: The last bit of a term's key tells beginnings from whole words.
+STEM = np.uint64(1)
 
 
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and key of every term; a word gives its distinct beginnings and itself."""
+    """Text number and key of every term: each word and its beginnings."""
     data, offsets = text_bytes(texts)
     starts, ends = find_words(data := LOWER[data], offsets, LETTERS)
     doc = np.searchsorted(offsets, starts, "right") - 1
-    docs, keys = [doc], [word_keys(data, starts, ends)]
+    docs, keys = [doc], [word_keys(data, starts, ends) & ~STEM]
     for n in STEMS:
         longer = ends - starts > n
         docs.append(doc[longer])
-        keys.append(word_keys(data, starts[longer], starts[longer] + n))
+        keys.append(word_keys(data, starts[longer], starts[longer] + n) | STEM)
     return np.concatenate(docs), np.concatenate(keys)
 
 
-def _examples(rows: DataFrame) -> DataFrame:
-    """One example for each group of near copies, with its distinct terms.
+def _lists(doc: np.ndarray, rows: int, values: np.ndarray) -> pa.Array:
+    """One list per row from values in the order of their rows."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(rows + 1)), pa.int32()), pa.array(values))
 
-    Near copies share most terms, and so most likely the three smallest values of three hashes.
+
+def example_terms(rows: DataFrame) -> DataFrame:
+    """``key``, ``label``, and the distinct ``terms`` of each example with their ``counts``; near copies share a ``group``.
+
+    Near copies have most terms in common, and so most likely the three smallest values of three hashes.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             doc, keys = text_terms(batch.column("text"))
-            pairs = np.unique(np.rec.fromarrays([doc, keys], names="doc,key"))
+            pairs, counts = np.unique(np.rec.fromarrays([doc, keys], names="doc,key"), return_counts=True)
             starts = np.searchsorted(pairs.doc, np.arange(batch.num_rows + 1))
             some, group = np.flatnonzero(np.diff(starts)), np.zeros(batch.num_rows, np.uint64)
             for seed in range(1, 4):
                 group[some] = mix(group[some] + np.minimum.reduceat(mix(pairs.key + np.uint64(seed)), starts[some])) if len(some) else 0
-            terms = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(pairs.key.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(group.view(np.int64)), terms], ["label", "group", "terms"])
+            yield pa.RecordBatch.from_pydict({
+                "key": batch.column("key"), "label": batch.column("label"), "group": pa.array(group.view(np.int64)),
+                "terms": _lists(pairs.doc, batch.num_rows, pairs.key.view(np.int64)), "counts": _lists(pairs.doc, batch.num_rows, counts.astype(np.int32))})
 
-    found = rows.mapInArrow(run, "label int, group long, terms array<long>")
-    return stored(found.groupBy("group").agg(F.max_by(F.struct("label", "terms"), "label").alias("e")).select("e.*"), "examples")
+    kind = rows.schema["key"].dataType.simpleString()
+    return stored(rows.select("key", "label", "text").mapInArrow(run, f"key {kind}, label int, group long, terms array<long>, counts array<int>"), "examples")
 
 
-def marking_terms(examples: DataFrame, most: int) -> list[int]:
-    """Terms found in toxic examples more often than chance allows, given how many terms are tested.
+def marking_terms(examples: DataFrame) -> dict[int, float]:
+    """Terms found in toxic examples more often than chance allows, given how many terms are tested, and their extra weight.
 
-    The test is the likelihood ratio of the term's toxic share against the share of all examples. The
-    term's share must also pass the geometric mean of that share and 1: in many examples even a slight
-    preference of a common word is beyond chance, and says nothing about a text. At most ``most`` terms are returned, the strongest first.
+    The test is the likelihood ratio of the term's toxic share against the share of all examples, counting near copies
+    once. The term's share must also pass the geometric mean of that share and 1: in many examples even a slight
+    preference of a common word is beyond chance, and says nothing about a text.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,89 +83,137 @@ def marking_terms(examples: DataFrame, most: int) -> list[int]:
             yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(np.bincount(at, toxic, len(terms)).astype(np.int64)),
                                               pa.array(np.bincount(at, minlength=len(terms)).astype(np.int64))], ["term", "toxic", "n"])
 
-    all_n, all_toxic = examples.agg(F.count("*"), F.sum("label")).first()
-    if not all_toxic:
-        return []
-    counts = examples.mapInArrow(run, "term long, toxic long, n long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    single = stored(examples.groupBy("group").agg(F.max_by(F.struct("label", "terms"), "label").alias("e")).select("e.*"), "single")
+    all_n, all_toxic = single.agg(F.count("*"), F.sum("label")).first()
+    counts = single.mapInArrow(run, "term long, toxic long, n long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     counts, rate = stored(counts, "terms"), F.lit(all_toxic / all_n)
     share = F.col("toxic") / F.col("n")
     part = lambda count, p, base: F.when(count > 0, count * F.log(p / base)).otherwise(0.0)
     strength = 2 * (part(F.col("toxic"), share, rate) + part(F.col("n") - F.col("toxic"), 1 - share, 1 - rate))
-    tested = max(counts.count(), 1)
-    return [r.term for r in counts.where(share > F.sqrt(rate)).select("term", strength.alias("strength"))
-            .where(F.col("strength") > 2 * np.log(tested)).orderBy(F.desc("strength"), "term").limit(most).collect()]
+    chance = 2 * np.log(max(counts.count(), 2))
+    marks = counts.where(share > F.sqrt(rate)).select("term", strength.alias("strength")).where(F.col("strength") > float(chance)).collect()
+    return {r.term: 2 * float(np.sqrt(r.strength / chance)) for r in marks}
 
 
-def term_counts(rows: DataFrame, vocabulary: list[int]) -> DataFrame:
-    """``key``, and the places and counts of the vocabulary's terms in each text."""
-    known = np.sort(np.array(vocabulary, np.int64).view(np.uint64))
-    likely = np.zeros(1 << 16, bool)
-    likely[known & np.uint64(0xFFFF)] = True
+class Vocabulary(NamedTuple):
+    """The sorted keys of all terms of the index, and which of 2^22 remainders they have."""
+
+    keys: np.ndarray
+    likely: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> Vocabulary:
+        likely = np.zeros(1 << 22, bool)
+        likely[keys >> np.uint64(42)] = True
+        return cls(keys, likely)
+
+    def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, place in the vocabulary and count of each known term of each text."""
+        doc, keys = text_terms(texts)
+        maybe = self.likely[keys >> np.uint64(42)]
+        doc, keys = doc[maybe], keys[maybe]
+        term = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        exact = self.keys[term] == keys
+        pairs, counts = np.unique(doc[exact] << 32 | term[exact], return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def document_counts(rows: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """In how many texts each term of the vocabulary occurs."""
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(shared.value.keys), np.int64)
         for batch in text_slices(batches, "text"):
-            doc, keys = text_terms(batch.column("text"))
-            maybe = likely[keys & np.uint64(0xFFFF)]
-            doc, keys = doc[maybe], keys[maybe]
-            term = np.searchsorted(known, keys)
-            exact = known[np.minimum(term, len(known) - 1)] == keys if len(known) else np.zeros(len(keys), bool)
-            pairs, counts = np.unique(doc[exact] << 32 | term[exact], return_counts=True)
-            starts = pa.array(np.searchsorted(pairs >> 32, np.arange(batch.num_rows + 1)), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(starts, pa.array((pairs & 0xFFFFFFFF).astype(np.int32))),
-                                              pa.ListArray.from_arrays(starts, pa.array(counts.astype(np.int32)))], ["key", "terms", "counts"])
+            found += np.bincount(shared.value.counts(batch.column("text"))[1], minlength=len(found))
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["term", "n"])
 
-    return stored(rows.select("key", "text").mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, terms array<int>, counts array<int>"), "vectors")
+    sums = rows.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(vocabulary.keys), np.int64)
+    counts[sums.column("term").to_numpy()] = sums.column("n").to_numpy()
+    return counts
 
 
-def weigh(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Unit-length TF-IDF weights of one text."""
-    weights = (1 + np.log(counts)) * idf[terms]
-    return weights / np.sqrt((weights ** 2).sum())
+def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each start to before its end, one span after the other, and the span of each place."""
+    sizes = ends - starts
+    span = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(span)) + (starts - np.cumsum(sizes) + sizes)[span], span
 
 
 class BlockMaxIndex(NamedTuple):
-    """Postings of the examples by term, cut into blocks of ``BLOCK`` examples."""
+    """Weights of the examples' terms: a row over all examples for each common term, postings for the others.
 
-    names: list
-    labels: np.ndarray
+    Postings are cut into blocks of ``BLOCK`` examples. ``ranks`` has the place of each example in the order given to
+    ``build``, which decides ties. Cosines are rounded to 12 digits, so that ties don't depend on the order of summing.
+    """
+
+    ranks: np.ndarray
+    blocks: int
+    common: np.ndarray     # by term: its row in ``dense``, -1 for a term with postings
+    dense: np.ndarray
     rows: np.ndarray       # examples, by term
     weights: np.ndarray    # their weights
-    cuts: np.ndarray       # by term and block: where the block's postings start
-    highest: np.ndarray    # by term and block: the largest weight
+    lists: np.ndarray      # by term: where its pieces start
+    pieces: np.ndarray     # by term and block: where the postings start
+    owners: np.ndarray     # their block
+    highest: np.ndarray    # their largest weight
 
     @classmethod
-    def build(cls, names: list, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> BlockMaxIndex:
+    def build(cls, examples: int, example: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, often: float = 0.05) -> BlockMaxIndex:
+        """Index ``weight`` by ``example`` and ``term``; terms in more than ``often`` of the examples are common."""
         # Examples with the same strongest term become neighbours, so that a block is all good or all bad.
-        order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][np.argmax(vectors[i][1])], i))
-        row = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
-        term = np.concatenate([vectors[i][0] for i in order] or [np.zeros(0, np.int64)]).astype(np.int64)
-        weight = np.concatenate([vectors[i][1] for i in order] or [np.zeros(0)])
+        strongest, by_weight = np.full(examples, -1), np.lexsort((weight, example))
+        strongest[example[by_weight]] = term[by_weight]
+        ranks = np.argsort(strongest, kind="stable")
+        row, blocks = np.argsort(ranks)[example], -(-examples // BLOCK)
+        frequent = np.flatnonzero(np.bincount(term, minlength=terms) > often * examples)
+        common = np.full(terms, -1)
+        common[frequent] = np.arange(len(frequent))
+        dense, full = np.zeros((len(frequent), blocks * BLOCK)), common[term] >= 0
+        dense[common[term[full]], row[full]] = weight[full]
+        row, term, weight = row[~full], term[~full], weight[~full]
         by_term = np.lexsort((row, term))
         row, term, weight = row[by_term], term[by_term], weight[by_term]
-        blocks = -(-len(order) // BLOCK)
-        highest = np.zeros((terms, blocks))
-        np.maximum.at(highest, (term, row // BLOCK), weight)
-        cuts = np.searchsorted(term * (blocks + 1) + row // BLOCK, np.arange(terms * (blocks + 1))).reshape(terms, blocks + 1)
-        return cls([names[i] for i in order], labels[order], row, weight, cuts, highest)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest cosine above 0 and their cosines; ``without`` is left out."""
-        bounds = weights @ self.highest[terms]
+        piece, first = np.unique(term * blocks + row // BLOCK, return_index=True)
+        highest = np.maximum.reduceat(weight, first) if len(first) else np.zeros(0)
+        return cls(np.append(ranks, np.full(blocks * BLOCK - examples, examples)), blocks, common, dense, row, weight,
+                   np.searchsorted(piece, np.arange(terms + 1) * blocks), np.append(first, len(row)), piece % max(blocks, 1), highest)
+
+    def nearest(self, doc: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int, k: int, without: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of ``n`` texts, the ``k`` examples of highest cosine above 0 and these cosines.
+
+        Examples are named by their place in the order given. ``without`` has one example per text that is left out.
+        """
+        found = []
+        for first in range(0, n, 256):
+            part = slice(*np.searchsorted(doc, (first, first + 256)))
+            own, term, weight = doc[part] - first, terms[part], weights[part]
+            full = self.common[term] >= 0
+            texts = np.zeros((min(256, n - first), len(self.dense)))
+            texts[own[full], self.common[term[full]]] = weight[full]
+            sums, own, term, weight = texts @ self.dense, own[~full], term[~full], weight[~full]
+            cuts = np.searchsorted(own, np.arange(len(texts) + 1))
+            found += [self._nearest(term[a:b], weight[a:b], sums[i], k, -1 if without is None else without[first + i])
+                      for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
+        return found
+
+    def _nearest(self, terms: np.ndarray, weights: np.ndarray, sums: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
+        """Add the postings of one text to the ``sums`` of its common terms, best blocks first."""
+        pieces, own = spans(self.lists[terms], self.lists[terms + 1])
+        block, weights, sums = self.owners[pieces], weights[own], sums.reshape(self.blocks, BLOCK)
+        bounds = np.bincount(block, weights * self.highest[pieces], self.blocks) + sums.max(axis=1) + 1e-11
         order = np.argsort(-bounds, kind="stable")
-        order = order[:np.searchsorted(-bounds[order], 0)]
-        best, score, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 2
-        while at < len(order) and not (len(best) == k and bounds[order[at]] < score[-1]):
-            # Blocks are read a few at a time, best first: all their postings of the text's terms, added up by example.
-            blocks = order[at:at + step]
-            starts = self.cuts[terms[:, None], blocks]
-            sizes = (self.cuts[terms[:, None], blocks + 1] - starts).ravel()
-            places = np.arange(sizes.sum()) + np.repeat(starts.ravel() - np.cumsum(sizes) + sizes, sizes)
-            rows, own = self.rows[places], np.repeat(np.tile(np.arange(len(blocks)), len(terms)), sizes)
-            sums = np.bincount(own * BLOCK + rows % BLOCK, np.repeat(weights.repeat(len(blocks)), sizes) * self.weights[places])
-            found = np.flatnonzero(sums > 0)
-            names = blocks[found // BLOCK] * BLOCK + found % BLOCK
-            best, score = np.append(best, names[names != without]), np.append(score, sums[found][names != without])
+        turn = np.argsort(order)[block]
+        best, score, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
+        while at < self.blocks and bounds[order[at]] >= (score[-1] if len(best) == k else 2e-11):
+            now, blocks = np.flatnonzero((turn >= at) & (turn < at + step)), order[at:at + step]
+            places, own = spans(self.pieces[pieces[now]], self.pieces[pieces[now] + 1])
+            total = sums[blocks].ravel() + np.bincount((turn[now] - at)[own] * BLOCK + self.rows[places] % BLOCK, weights[now][own] * self.weights[places], len(blocks) * BLOCK)
+            good = np.flatnonzero(total > (score[-1] - 1e-11 if len(best) == k else 1e-11))
+            names = self.ranks[blocks[good // BLOCK] * BLOCK + good % BLOCK]
+            best, score = np.append(best, names[names != without]), np.append(score, np.round(total[good][names != without], 12))
             ranked = np.lexsort((best, -score))[:k]
             best, score = best[ranked], score[ranked]
             at, step = at + step, step * 2
@@ -164,23 +221,31 @@ class BlockMaxIndex(NamedTuple):
 
 
 class Model(NamedTuple):
-    """What scoring needs: term weights, the index, the rates behind the votes and the fitted curve."""
+    """What scoring needs: the terms and their weights, the index, the examples, and the fitted curve."""
 
-    idf: np.ndarray
+    vocabulary: Vocabulary
+    weights: np.ndarray
     index: BlockMaxIndex
+    names: pa.Array
+    labels: np.ndarray
     k: int
-    base: float            # toxic share of the examples with a marking term
-    unmarked: float        # toxic share of the examples without any
-    curve: tuple[float, float]
+    curve: tuple[float, float] = (1.0, 0.0)
+
+    def votes(self, doc: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int, without: np.ndarray | None = None) -> tuple[np.ndarray, list]:
+        """Log odds of toxic among each text's neighbours, weighted by squared similarity, with one vote for the rate of all examples."""
+        near = self.index.nearest(doc, terms, weights, n, self.k, without)
+        rate = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
+        p = np.array([(score ** 2 @ self.labels[best] + rate) / (score @ score + 1) for best, score in near])
+        return np.log(p / (1 - p)), near
 
-    def vote(self, terms: np.ndarray, counts: np.ndarray, without: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        """Log odds of toxic among the neighbours, weighted by similarity, with one vote for the base rate."""
-        best, score = self.index.nearest(terms, weigh(terms, counts, self.idf), self.k, without)
-        p = (score @ self.index.labels[best] + self.base) / (score.sum() + 1)
-        return float(np.log(p / (1 - p))), best, score
 
+def weigh(doc: np.ndarray, counts: np.ndarray, term_weights: np.ndarray, n: int) -> np.ndarray:
+    """Weights of the terms of ``n`` texts; each text's have length 1."""
+    weights = (1 + np.log(counts)) * term_weights
+    return weights / np.sqrt(np.bincount(doc, weights ** 2, n))[doc]
 
-def _fit_curve(votes: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
+
+def fit_curve(votes: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and intercept of a logistic curve, by Newton's method with slightly softened labels."""
     toxic = labels.sum()
     goal = np.where(labels > 0, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
@@ -191,61 +256,58 @@ def _fit_curve(votes: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[
     return float(max(w[0], 0.05)), float(w[1])
 
 
-def fit(vectors: DataFrame, labelled: DataFrame, terms: int, k: int) -> Model:
-    """Build the index from the labelled rows' vectors; inverse document frequencies count every row."""
-    n = vectors.count()
-    found = {r.term: r.n for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
-    idf = np.log((n + 1) / (np.array([found.get(t, 0) for t in range(terms)]) + 1)) + 1
-    joined = vectors.join(F.broadcast(labelled), "key")
-    toxic, unmarked = joined.where("size(terms) = 0").agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
-    rows = joined.where("size(terms) > 0").orderBy("key").collect()
-    labels = np.array([r.label for r in rows], float)
-    index = BlockMaxIndex.build([r.key for r in rows], labels, [
-        (np.array(r.terms), weigh(np.array(r.terms), np.array(r.counts), idf)) for r in rows], terms)
-    model = Model(idf, index, k, (labels.sum() + 0.5) / (len(rows) + 1), toxic / unmarked if unmarked else 0.0, (1.0, 0.0))
-    if not rows:
-        return model
-    place = {name: i for i, name in enumerate(index.names)}
-    votes = np.array([model.vote(np.array(r.terms), np.array(r.counts), place[r.key])[0] for r in rows])
-    return model._replace(curve=_fit_curve(votes, labels))
+def fit(rows: DataFrame, known: DataFrame, k: int) -> Model:
+    """Learn from the labelled rows; document frequencies count every row."""
+    examples = example_terms(rows.join(F.broadcast(known), "key"))
+    marks = marking_terms(examples)
+    used = lambda x: (x["terms"].bitwiseAND(1) == 0) | x["terms"].isin(list(marks))
+    table = examples.orderBy("key", "group").select("key", "label", F.filter(F.arrays_zip("terms", "counts"), used).alias("t")).select(
+        "key", "label", "t.terms", "t.counts").toArrow().combine_chunks()
+    names, labels, lists, counts = (x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in table.columns)
+    keys, place = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    vocabulary = Vocabulary.of(keys)
+    weights = np.log((rows.count() + 1) / np.maximum(document_counts(rows, vocabulary), 1))
+    for term, extra in marks.items():
+        weights[np.searchsorted(keys, np.int64(term).view(np.uint64))] *= extra
+    example, n = pc.list_parent_indices(lists).to_numpy(), len(names)
+    values = weigh(example, counts.flatten().to_numpy(), weights[place], n)
+    model = Model(vocabulary, weights, BlockMaxIndex.build(n, example, place, values, len(keys)), names, labels.to_numpy().astype(float), k)
+    return model._replace(curve=fit_curve(model.votes(example, place, values, n, np.arange(n))[0], model.labels))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
-                   k: int = 15, max_examples: int = 20_000, max_terms: int = 2_000) -> DataFrame:
+                   k: int = 15, max_examples: int = 5_000) -> DataFrame:
     """Score every row of ``docs``: ``key``, ``score`` (0 to 1) and ``evidence``, its nearest examples.
 
-    ``labels`` marks some documents by ``key`` as toxic (1) or not (0). The model is fitted on at most
-    ``max_examples`` of them, chosen by a hash of the key, and at most ``max_terms`` terms; every text is scored
-    whole, and document frequencies count every text. Rows of ``labels`` with a null are ignored; if a key is labelled
-    twice, toxic wins. Texts without a marking term, null and empty ones included, get the toxic share of such
-    examples. Equal texts get equal scores. Without toxic examples every score is 0.
+    ``labels`` marks some documents by ``key`` as toxic (1) or not (0). The model is fitted on at most ``max_examples`` of
+    them, chosen by a hash of the key; every text is scored whole, and document frequencies count every text. Rows of
+    ``labels`` with a null are ignored; if a key is labelled twice, toxic wins. Among equally near examples the smaller key
+    comes first. Texts that share no word with an example, null and empty ones included, have no evidence and get the score
+    of the rate of all examples. Equal texts get equal scores. Without toxic examples every score is 0.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna().groupBy("key").agg(F.max("label").alias("label"))
     known = rows.select("key").distinct().join(known, "key").orderBy(F.xxhash64("key"), "key").limit(max_examples)
-    known = stored(known, "labelled")
-    vocabulary = marking_terms(_examples(rows.join(F.broadcast(known), "key")), max_terms)
-    vectors = term_counts(rows, vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast(fit(vectors, known, len(vocabulary), k))
-    kind = docs.schema[key].dataType.simpleString()
-    near_type = pa.list_(pa.struct([("key", to_arrow_type(docs.schema[key].dataType)), ("label", pa.int32()), ("cosine", pa.float64())]))
+    known, kind = stored(known, "labelled"), docs.schema[key].dataType.simpleString()
+    evidence_type = f"array<struct<key:{kind},label:int,cosine:double>>"
+    if known.where("label > 0").isEmpty():
+        return rows.select(F.col("key").alias(key), F.lit(0.0).alias("score"), F.array().cast(evidence_type).alias("evidence"))
+    shared = docs.sparkSession.sparkContext.broadcast(fit(rows, known, k))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         slope, shift = model.curve
-        for batch in batches:
-            scores, evidence = [], []
-            for terms, counts in zip(batch.column("terms"), batch.column("counts")):
-                near = []
-                if len(terms):
-                    vote, best, cosines = model.vote(terms.values.to_numpy(), counts.values.to_numpy())
-                    near = [{"key": model.index.names[i], "label": int(model.index.labels[i]), "cosine": c} for i, c in zip(best, cosines)]
-                scores.append(1 / (1 + np.exp(-slope * vote - shift)) if len(terms) else model.unmarked)
-                evidence.append(near)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(scores, pa.float64()), pa.array(evidence, near_type)],
-                                             ["key", "score", "evidence"])
-
-    return vectors.mapInArrow(run, f"key {kind}, score double, evidence array<struct<key:{kind},label:int,cosine:double>>").withColumnRenamed("key", key)
+        for batch in text_slices(batches, "text"):
+            doc, terms, counts = model.vocabulary.counts(batch.column("text"))
+            votes, found = model.votes(doc, terms, weigh(doc, counts, model.weights[terms], batch.num_rows), batch.num_rows)
+            best, cosines = zip(*found)
+            near, ends = np.concatenate(best), np.cumsum([0, *map(len, best)])
+            evidence = pa.StructArray.from_arrays([model.names.take(pa.array(near)), pa.array(model.labels[near].astype(np.int32)),
+                                                   pa.array(np.concatenate(cosines))], ["key", "label", "cosine"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(1 / (1 + np.exp(-slope * votes - shift))),
+                                              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), evidence)], ["key", "score", "evidence"])
+
+    return rows.mapInArrow(run, f"key {kind}, score double, evidence {evidence_type}").withColumnRenamed("key", key)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
