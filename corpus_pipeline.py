@@ -1,8 +1,9 @@
 """From raw documents to shards of training text.
 
 Each stage works on all documents that the stage before it kept. Between stages the documents are written
-to the shared checkpoint folder and read again. Every row is judged by itself, also if its ``doc_id`` is
-null or repeated.
+to the shared checkpoint folder and read again. The filters tell rows apart by their place in the Parquet files, so
+every row is judged by itself, also if its ``doc_id`` is null or repeated; they need documents that were just read.
+Without documents the result is empty.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ MOST_TOXIC, SHARDS = 0.7, 40
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
-    """The documents with an id of each row in ``_row``, stored so that the ids stay the same."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows", compression="zstd")
+    """The documents with the place of each row, its file and its number there, in ``_row``."""
+    return docs.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("_row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
