@@ -24,22 +24,34 @@ from .words import LETTERS, LOWER, find_words, mix, word_keys
 #: Bytes of the word beginnings that count as terms of their own beside the whole word.
 STEMS = (4, 5, 6, 7, 8)
 #: Examples in a block of the index.
-BLOCK = 64
+BLOCK = 256
 #: The last bit of a term's key tells beginnings from whole words.
 STEM = np.uint64(1)
 
 
-def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and key of every term: each word and its beginnings."""
+def word_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number of each word, its place among the distinct words, and the keys of these.
+
+    The keys have a column for the whole word and one for each beginning, 0 if the word isn't longer.
+    """
     data, offsets = text_bytes(texts)
     starts, ends = find_words(data := LOWER[data], offsets, LETTERS)
     doc = np.searchsorted(offsets, starts, "right") - 1
-    docs, keys = [doc], [word_keys(data, starts, ends) & ~STEM]
-    for n in STEMS:
+    words, first, place = np.unique(word_keys(data, starts, ends), return_index=True, return_inverse=True)
+    keys, starts, ends = np.zeros((len(words), 1 + len(STEMS)), np.uint64), starts[first], ends[first]
+    keys[:, 0] = words & ~STEM
+    for i, n in enumerate(STEMS, 1):
         longer = ends - starts > n
-        docs.append(doc[longer])
-        keys.append(word_keys(data, starts[longer], starts[longer] + n) | STEM)
-    return np.concatenate(docs), np.concatenate(keys)
+        keys[longer, i] = word_keys(data, starts[longer], starts[longer] + n) | STEM
+    return doc, place, keys
+
+
+def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and key of every term: each word and its beginnings."""
+    doc, place, keys = word_terms(texts)
+    keys = keys[place]
+    word, column = np.nonzero(keys)
+    return doc[word], keys[word, column]
 
 
 def _lists(doc: np.ndarray, rows: int, values: np.ndarray) -> pa.Array:
@@ -96,25 +108,17 @@ def marking_terms(examples: DataFrame) -> dict[int, float]:
 
 
 class Vocabulary(NamedTuple):
-    """The sorted keys of all terms of the index, and which of 2^22 remainders they have."""
+    """The sorted keys of all terms of the index."""
 
     keys: np.ndarray
-    likely: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray) -> Vocabulary:
-        likely = np.zeros(1 << 22, bool)
-        likely[keys >> np.uint64(42)] = True
-        return cls(keys, likely)
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, place in the vocabulary and count of each known term of each text."""
-        doc, keys = text_terms(texts)
-        maybe = self.likely[keys >> np.uint64(42)]
-        doc, keys = doc[maybe], keys[maybe]
+        doc, place, keys = word_terms(texts)
         term = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        exact = self.keys[term] == keys
-        pairs, counts = np.unique(doc[exact] << 32 | term[exact], return_counts=True)
+        known = self.keys[term] == keys
+        found = [(doc[hit], term[place[hit], i]) for i in range(keys.shape[1]) for hit in [np.flatnonzero(known[place, i])]]
+        pairs, counts = np.unique(np.concatenate([d << 32 | t for d, t in found]), return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
@@ -163,23 +167,28 @@ class BlockMaxIndex(NamedTuple):
     @classmethod
     def build(cls, examples: int, example: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, often: float = 0.05) -> BlockMaxIndex:
         """Index ``weight`` by ``example`` and ``term``; terms in more than ``often`` of the examples are common."""
-        # Examples with the same strongest term become neighbours, so that a block is all good or all bad.
-        strongest, by_weight = np.full(examples, -1), np.lexsort((weight, example))
-        strongest[example[by_weight]] = term[by_weight]
-        ranks = np.argsort(strongest, kind="stable")
-        row, blocks = np.argsort(ranks)[example], -(-examples // BLOCK)
+        blocks = -(-examples // BLOCK)
         frequent = np.flatnonzero(np.bincount(term, minlength=terms) > often * examples)
-        common = np.full(terms, -1)
+        common = np.full(terms, -1, np.int32)
         common[frequent] = np.arange(len(frequent))
         dense, full = np.zeros((len(frequent), blocks * BLOCK)), common[term] >= 0
-        dense[common[term[full]], row[full]] = weight[full]
-        row, term, weight = row[~full], term[~full], weight[~full]
+        dense[common[term[full]], example[full]] = weight[full]
+        # Examples that share their main direction, mostly a language, and then their strongest term become neighbours:
+        # blocks of another language are never read, and a block is all good or all bad.
+        strongest, by_weight = np.full(examples, -1), np.lexsort((weight, example))
+        strongest[example[by_weight]] = term[by_weight]
+        main = np.abs(np.linalg.eigh(dense @ dense.T)[1][:, -8:].T @ dense[:, :examples]).argmax(axis=0) if len(frequent) else strongest
+        ranks = np.lexsort((strongest, main))
+        dense[:, :examples] = dense[:, ranks]
+        row = np.argsort(ranks)[example[~full]].astype(np.int32)
+        term, weight = term[~full], weight[~full]
         by_term = np.lexsort((row, term))
         row, term, weight = row[by_term], term[by_term], weight[by_term]
         piece, first = np.unique(term * blocks + row // BLOCK, return_index=True)
         highest = np.maximum.reduceat(weight, first) if len(first) else np.zeros(0)
         return cls(np.append(ranks, np.full(blocks * BLOCK - examples, examples)), blocks, common, dense, row, weight,
-                   np.searchsorted(piece, np.arange(terms + 1) * blocks), np.append(first, len(row)), piece % max(blocks, 1), highest)
+                   np.searchsorted(piece, np.arange(terms + 1) * blocks).astype(np.int32), np.append(first, len(row)).astype(np.int32),
+                   (piece % max(blocks, 1)).astype(np.int32), highest)
 
     def nearest(self, doc: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int, k: int, without: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each of ``n`` texts, the ``k`` examples of highest cosine above 0 and these cosines.
@@ -212,6 +221,8 @@ class BlockMaxIndex(NamedTuple):
             places, own = spans(self.pieces[pieces[now]], self.pieces[pieces[now] + 1])
             total = sums[blocks].ravel() + np.bincount((turn[now] - at)[own] * BLOCK + self.rows[places] % BLOCK, weights[now][own] * self.weights[places], len(blocks) * BLOCK)
             good = np.flatnonzero(total > (score[-1] - 1e-11 if len(best) == k else 1e-11))
+            if len(good) > k + 1:  # the text itself may be among them
+                good = good[total[good] >= np.partition(total[good], -k - 1)[-k - 1] - 1e-11]
             names = self.ranks[blocks[good // BLOCK] * BLOCK + good % BLOCK]
             best, score = np.append(best, names[names != without]), np.append(score, np.round(total[good][names != without], 12))
             ranked = np.lexsort((best, -score))[:k]
@@ -265,7 +276,7 @@ def fit(rows: DataFrame, known: DataFrame, k: int) -> Model:
         "key", "label", "t.terms", "t.counts").toArrow().combine_chunks()
     names, labels, lists, counts = (x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in table.columns)
     keys, place = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    vocabulary = Vocabulary.of(keys)
+    vocabulary = Vocabulary(keys)
     weights = np.log((rows.count() + 1) / np.maximum(document_counts(rows, vocabulary), 1))
     for term, extra in marks.items():
         weights[np.searchsorted(keys, np.int64(term).view(np.uint64))] *= extra
