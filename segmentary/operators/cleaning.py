@@ -219,10 +219,13 @@ def parse_date_columns(df: DataFrame, columns: list[str] | None = None) -> tuple
     """Parse day-month-year text in ``columns`` (default: every string column) into dates.
 
     Returns the table with those columns replaced by dates (NULL when invalid) and a one-row-per-column
-    table of failures: ``column_name, failures`` (non-null texts that did not parse), from one aggregation.
+    table of failures: ``column_name, failures`` (non-null texts that did not parse), from one aggregation. A column
+    that the table lacks is an error.
     """
     from pyspark.sql import types as T
 
+    if missing := [c for c in columns or [] if c not in df.columns]:
+        raise ValueError(f"no column {', '.join(missing)} among {', '.join(df.columns)}")
     cols = columns if columns is not None else [f.name for f in df.schema.fields
                                                  if isinstance(f.dataType, T.StringType)]
     parsed = df.select(*[parse_day_month_year(F.col(f"`{c}`")).alias(c) if c in cols else F.col(f"`{c}`")
@@ -233,3 +236,11 @@ def parse_date_columns(df: DataFrame, columns: list[str] | None = None) -> tuple
                      .alias(f"_f{i}") for i, c in enumerate(cols)])
     stack = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', _f{i}" for i, c in enumerate(cols))
     return parsed, fails.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, failures)")
+
+
+def date_column_profile(converted: DataFrame, columns: list[str]) -> DataFrame:
+    """How many values of each converted column are dates: ``column_name, row_count, parsed, failed, first_date, last_date``."""
+    per_column = [F.struct(F.lit(c).alias("column_name"), F.count("*").alias("row_count"), F.count(F.col(f"`{c}`")).alias("parsed"),
+                           F.count_if(F.col(f"`{c}`").isNull()).alias("failed"), F.min(F.col(f"`{c}`")).alias("first_date"),
+                           F.max(F.col(f"`{c}`")).alias("last_date")) for c in columns]
+    return converted.agg(F.array(*per_column).alias("found")).select(F.inline("found"))

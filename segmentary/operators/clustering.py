@@ -1,25 +1,27 @@
 """K-Means clustering of customers on the scaled features.
 
-Fitting uses MLlib's distributed K-Means (k-means|| start, a parallel form of k-means++) once per seeded
-restart and keeps the fit with the lowest training cost. Clusters are then renumbered from best to worst
-customers by the centroid's ``frequency_scaled + monetary_log_scaled - recency_log_scaled``, so ids and
-names are stable across fits. Assignment to a centroid table is a plain projection.
+All fits, for every number of clusters and every seeded restart, start from k-means++ centres and are moved together:
+a pass over the customers adds up the members of each cluster of each fit. The restart with the lowest inertia is kept.
+Clusters are then renumbered from best to worst customers by the centroid's ``frequency_scaled + monetary_log_scaled -
+recency_log_scaled``, so ids and names are stable across fits. Assignment to a centroid table is a plain projection.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import stored
 from .features import SCALED
 
-ROWS_PER_PARTITION = 200_000
+#: Steps per unit in which the members of a cluster are added up.
+STEPS = 2.0 ** 30
 
 # Names of the four clusters, best to worst, when k = 4.
 FOUR_CLUSTER_NAMES = ["Loyal", "Regular", "At-Risk", "Lost"]
@@ -48,6 +50,15 @@ def centroids_frame(spark, centers: list[tuple[float, float, float]]) -> DataFra
                                  CENTROID_SCHEMA)
 
 
+def _nearest(centers: list[tuple[int, tuple[float, ...]]]) -> Column:
+    """Squared distance ``d`` and number ``c`` of the nearest centre; ties go to the lowest number."""
+    dists = []
+    for number, center in centers:
+        d = sum((F.col(c) - F.lit(float(x))) * (F.col(c) - F.lit(float(x))) for c, x in zip(SCALED, center))
+        dists.append(F.struct(d.alias("d"), F.lit(int(number)).alias("c")))
+    return F.array_min(F.array(*dists))
+
+
 def assign(scaled: DataFrame, centroids: DataFrame) -> DataFrame:
     """Nearest centroid (ties to the lowest id) and squared Euclidean distance for every customer.
 
@@ -56,58 +67,139 @@ def assign(scaled: DataFrame, centroids: DataFrame) -> DataFrame:
     rows = centroids.collect()
     if not rows:
         raise ValueError("no centroids")
-    dists = []
-    for row in rows:
-        d = sum((F.col(c) - F.lit(float(row[c]))) * (F.col(c) - F.lit(float(row[c]))) for c in SCALED)
-        dists.append(F.struct(d.alias("d"), F.lit(int(row["cluster"])).alias("c")))
-    best = F.array_min(F.array(*dists))
+    best = _nearest([(row["cluster"], tuple(row[c] for c in SCALED)) for row in rows])
     return scaled.select("customer_id", best["c"].cast("int").alias("cluster"), best["d"].alias("sq_distance"))
 
 
-def fit_kmeans(scaled: DataFrame, k: int = 4, restarts: int = 10, max_iter: int = 300, seed: int = 42,
-               partitions: int | None = None, parallel_fits: int = 10) -> KMeansFit:
-    """Best of ``restarts`` seeded MLlib fits (seeds ``seed .. seed + restarts - 1``).
+def _uniform(codes: np.ndarray, salt: int) -> np.ndarray:
+    """A repeatable random number above 0 and up to 1 for each 64-bit code."""
+    x = codes.view(np.uint64) + np.uint64(salt % 2 ** 64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ x >> np.uint64(31)) >> np.uint64(11)).astype(float) / 2.0 ** 53 + 2.0 ** -54
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch.column(c).to_numpy() for c in SCALED])
+
+
+def spread_starts(points: DataFrame, most: int, restarts: int, seed: int) -> list[np.ndarray]:
+    """For each restart, up to ``most`` centres drawn by k-means++; their first k are a start for k clusters.
 
-    The input is partitioned and sorted by customer id first, so a seed gives the same fit on every run.
-    The returned centroids are the means of the final members, renumbered best to worst.
+    Each centre is a customer drawn in proportion to the squared distance from the centres before it: the one with the
+    smallest exponential random key, divided by that distance. So one aggregation draws the next centre of all restarts,
+    and a seed gives the same centres under any partitioning. Drawing stops when no customer is left apart from the centres.
     """
-    spark = scaled.sparkSession
-    n = scaled.count()
-    # Partitions follow the customer count (about ROWS_PER_PARTITION each): every Lloyd iteration is a
-    # job over all partitions, so tiny partitions only add task overhead while large inputs still spread.
-    n_parts = partitions or max(1, -(-n // ROWS_PER_PARTITION))
-    vectors = VectorAssembler(inputCols=SCALED, outputCol="features").transform(
-        scaled.repartitionByRange(n_parts, "customer_id").sortWithinPartitions("customer_id")
-    ).select("customer_id", *SCALED, "features").persist()
+    starts: list[np.ndarray] = [np.zeros((0, len(SCALED))) for _ in range(restarts)]
+    for step in range(most):
+        def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x, rows = _matrix(batch), []
+                for r, chosen in enumerate(starts if len(batch) else []):
+                    if len(chosen) < step:
+                        continue
+                    apart = np.min([((x - c) ** 2).sum(axis=1) for c in chosen], axis=0) if step else np.ones(len(x))
+                    key = np.full(len(x), np.inf)
+                    np.divide(-np.log(_uniform(batch.column("code").to_numpy(), (seed + r) * 1_000_003 + step)), apart, out=key, where=apart > 0)
+                    best = int(key.argmin())
+                    if key[best] < np.inf:
+                        rows.append((r, float(key[best]), list(map(float, x[best]))))
+                yield pa.RecordBatch.from_pylist([dict(zip(("restart", "key", "x"), row)) for row in rows], pa.schema(
+                    [("restart", pa.int32()), ("key", pa.float64()), ("x", pa.list_(pa.float64()))]))
+
+        drawn = points.mapInArrow(draw, "restart int, key double, x array<double>").groupBy("restart").agg(F.min(F.struct("key", "x"))["x"].alias("x"))
+        found = {row.restart: row.x for row in drawn.collect()}
+        if not found:
+            break
+        starts = [np.vstack([chosen, found[r]]) if r in found else chosen for r, chosen in enumerate(starts)]
+    return starts
+
+
+def _lloyd(points: DataFrame, centers: dict[tuple[int, int], np.ndarray], max_iter: int) -> dict[tuple[int, int], tuple[np.ndarray, float]]:
+    """Run all fits at once: a pass over the customers moves the centres of every fit that hasn't settled yet.
+
+    Sums are kept in whole steps of 2^-30, so they don't depend on the order of adding, and a fit has settled when a pass
+    repeats them. Returns each fit's centres and its gain: the squared distances that its centres save against the origin.
+    """
+    done: dict[tuple[int, int], tuple[np.ndarray, float]] = {}
+    state: dict[tuple[int, int], list] = {fit: [] for fit in centers}
+    for turn in range(max_iter):
+        open_fits = [(fit, centers[fit]) for fit in state if fit not in done]
+        if not open_fits:
+            break
+
+        def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((sum(len(c) for _, c in open_fits), 1 + len(SCALED)), np.int64)
+            for batch in batches:
+                x, at = _matrix(batch), 0
+                steps = np.rint(x * STEPS)
+                for _, c in open_fits:
+                    own = ((c * c).sum(axis=1) - 2 * (x @ c.T)).argmin(axis=1)
+                    part = [np.bincount(own, minlength=len(c)), *(np.bincount(own, column, len(c)) for column in steps.T)]
+                    total[at:at + len(c)] += np.column_stack(part).astype(np.int64)
+                    at += len(c)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), *map(pa.array, total.T.copy())], ["place", "n", *SCALED])
+
+        schema = ", ".join(["place int", "n long", *(f"{c} long" for c in SCALED)])
+        rows = points.mapInArrow(sums, schema).groupBy("place").agg(
+            F.sum("n").alias("n"), *[F.sum(F.col(c).cast("decimal(19,0)")).alias(c) for c in SCALED]).collect()
+        found, at = {row.place: row for row in rows}, 0
+        for fit, old in open_fits:
+            own = [found[at + i] for i in range(len(old))]
+            at += len(old)
+            means = np.array([[float(row[c]) / STEPS / row.n for c in SCALED] if row.n else center for row, center in zip(own, old)])
+            gain = float(sum(row.n * (mean ** 2).sum() for row, mean in zip(own, means)))
+            if own == state[fit] or turn == max_iter - 1:
+                done[fit] = means, gain
+            state[fit], centers[fit] = own, means
+    return done
+
+
+def fit_each(scaled: DataFrame, ks: Iterable[int], restarts: int = 10, max_iter: int = 300, seed: int = 42,
+             partitions: int | None = None) -> dict[int, KMeansFit]:
+    """The best of ``restarts`` fits for each k, all fitted in the same passes over one cached table.
+
+    The returned centroids are the means of the final members, renumbered best to worst. With fewer distinct points
+    than k there are fewer centroids, one for each of them.
+    """
+    ks = sorted(set(ks))
+    if not ks:
+        return {}
+    codes = scaled.select(F.xxhash64("customer_id").alias("code"), *SCALED)
+    points = stored(codes.repartition(partitions, "code") if partitions else codes, "points").persist()
     try:
-        if n < k:
-            raise ValueError(f"{n} customers cannot form {k} clusters")
-
-        def one_fit(s: int):
-            model = KMeans(k=k, maxIter=max_iter, seed=s, tol=0.0, initMode="k-means||",
-                           featuresCol="features", predictionCol="_raw").fit(vectors)
-            return model.summary.trainingCost, s, model
-
-        # Restarts are independent: they run as concurrent Spark jobs submitted from driver threads, so
-        # the cluster stays busy while each fit's many short iterations wait on the driver.
-        with ThreadPoolExecutor(max_workers=max(1, min(restarts, parallel_fits))) as pool:
-            fits = list(pool.map(one_fit, range(seed, seed + restarts)))
-        best_cost, best_seed, best_model = min(fits, key=lambda x: (x[0], x[1]))
-        centers = [tuple(float(x) for x in c) for c in best_model.clusterCenters()]
-        order = sorted(range(len(centers)), key=lambda i: -centroid_score(*centers[i]))
-        first = assign(vectors, centroids_frame(spark, [centers[i] for i in order]))
-        means = first.join(vectors.select("customer_id", *SCALED), "customer_id").groupBy("cluster").agg(
-            *[F.avg(c).alias(c) for c in SCALED]).collect()
-        by_id = {r["cluster"]: tuple(r[c] for c in SCALED) for r in means}
-        # With fewer distinct points than k there are fewer centres, one for each of them.
-        refined = [by_id.get(i, centers[j]) for i, j in enumerate(order)]
-        refined_sorted = sorted(refined, key=lambda c: -centroid_score(*c))
-        centroids = centroids_frame(spark, refined_sorted)
-        assignments = assign(scaled, centroids)
-        inertia = assignments.agg(F.sum("sq_distance")).first()[0] or 0.0
-        return KMeansFit(centroids, assignments, float(inertia), best_seed, restarts)
+        starts = spread_starts(points, ks[-1], restarts, seed)
+        if not len(starts[0]):
+            raise ValueError("there are no customers to cluster")
+        fits = _lloyd(points, {(k, r): start[:k] for k in ks for r, start in enumerate(starts)}, max_iter)
+        results = {}
+        for k in ks:
+            best = max(range(restarts), key=lambda r: (fits[k, r][1], -r))
+            centers, _ = _member_means(points, list(map(tuple, fits[k, best][0])))
+            centers = sorted(centers, key=lambda c: -centroid_score(*c))
+            centroids = centroids_frame(scaled.sparkSession, centers)
+            results[k] = KMeansFit(centroids, assign(scaled, centroids), _member_means(points, centers)[1], seed + best, restarts)
+        return results
     finally:
-        vectors.unpersist()
+        points.unpersist()
+
+
+def _member_means(points: DataFrame, centers: list[tuple[float, ...]]) -> tuple[list[tuple[float, ...]], float]:
+    """The mean of each centre's nearest customers, and the inertia around the given centres."""
+    near = _nearest(list(enumerate(centers)))
+    rows = points.select(near["c"].alias("cluster"), near["d"].alias("d"), *SCALED).groupBy("cluster").agg(
+        F.sum("d").alias("d"), *[F.avg(c).alias(c) for c in SCALED]).collect()
+    means = {row.cluster: tuple(row[c] for c in SCALED) for row in rows}
+    return [means.get(i, c) for i, c in enumerate(centers)], float(sum(row.d for row in rows))
+
+
+def fit_kmeans(scaled: DataFrame, k: int = 4, restarts: int = 10, max_iter: int = 300, seed: int = 42,
+               partitions: int | None = None) -> KMeansFit:
+    """The best of ``restarts`` seeded fits for one k. The result is the same on every run."""
+    n = scaled.count()
+    if n < k:
+        raise ValueError(f"{n} customers cannot form {k} clusters")
+    return fit_each(scaled, [k], restarts, max_iter, seed, partitions)[k]
 
 
 def cluster_names(assignments: DataFrame, k: int, names: dict[int, str] | None = None) -> DataFrame:

@@ -156,6 +156,6 @@ def approx_quartile_scores(rfm: DataFrame, accuracy: int = 100_000) -> DataFrame
     cuts = {}
     for r in id_rows:
         q = r["q"]
-        idx = min(len(q) - 1, max(0, round(r["p"] * 1000)))
+        idx = min(len(q) - 1, int(r["p"] * 1000))  # rounded down: just above the position lies the next id
         cuts[((r["metric"],), r["_b"])] = (float(approx[r["metric"]][r["_b"] - 1]), int(q[idx]))
     return _apply_cuts(rfm, _cut_table(spark, rfm, [], sizes, cuts), [])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import (cleaning, clustering, evaluation, features, history, offers, playbook as pb, profiling, reports,
                          rfm as rfm_ops, rules, scoring, silhouette, stats)
-from ..session import work_path
+from ..session import stored, work_path
 from ..sources import csv as csv_io
 from . import side, workflows
 from ..sources import tables
@@ -92,6 +92,20 @@ def filter_report_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.filter_report_window(cleaning.parse_dates(tables.read_purchases(spark, data_dir)), REPORT_FROM, REPORT_TO)
 
 
+def parse_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates and failures in each text column of the purchases and the catalogue, to find and check the date column.
+
+    Both tables are written below the checkpoint folder with their text columns as dates, and counted there.
+    """
+    found_in = []
+    for name in ("purchases", "catalogue"):
+        raw = tables.raw_table(spark, data_dir, name)
+        converted = stored(cleaning.parse_date_columns(raw)[0], f"dates-{name}")
+        found = cleaning.date_column_profile(converted, [c for c, kind in raw.dtypes if kind == "string"])
+        found_in.append(found.select(F.lit(name).alias("table_name"), "*"))
+    return found_in[0].unionByName(found_in[1])
+
+
 def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-window lines with catalogue attributes (left join on product id)."""
     return cleaning.enrich_products(filter_report_window(spark, data_dir), tables.read_catalogue(spark, data_dir))
@@ -596,6 +610,11 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_affinity(i.clean, i.labeled)
 
 
+def outlier_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose recency, frequency or monetary value is unusual for their segment."""
+    return stats.outlier_customers(Inputs(spark, data_dir).labeled, "segment_label")
+
+
 def metric_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in a 10 x 10 grid of each pair of metrics: the numbers behind a pair plot."""
     return stats.pair_grid(Inputs(spark, data_dir).rfm)
