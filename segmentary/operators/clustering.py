@@ -8,6 +8,7 @@ recency_log_scaled``, so ids and names are stable across fits. Assignment to a c
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,10 @@ from .features import SCALED
 
 #: Steps per unit in which the members of a cluster are added up.
 STEPS = 2.0 ** 30
+#: A pass is a job over all partitions, so few customers stay in few of them.
+ROWS_PER_PARTITION = 100_000
+#: The sums of up to so many tasks are added by the driver, which saves a shuffle in each pass.
+FEW_TASKS = 16
 
 # Names of the four clusters, best to worst, when k = 4.
 FOUR_CLUSTER_NAMES = ["Loyal", "Regular", "At-Risk", "Lost"]
@@ -73,7 +78,7 @@ def assign(scaled: DataFrame, centroids: DataFrame) -> DataFrame:
 
 def _uniform(codes: np.ndarray, salt: int) -> np.ndarray:
     """A repeatable random number above 0 and up to 1 for each 64-bit code."""
-    x = codes.view(np.uint64) + np.uint64(salt % 2 ** 64) * np.uint64(0x9E3779B97F4A7C15)
+    x = codes.view(np.uint64) + np.uint64(salt * 0x9E3779B97F4A7C15 % 2 ** 64)
     x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
     return ((x ^ x >> np.uint64(31)) >> np.uint64(11)).astype(float) / 2.0 ** 53 + 2.0 ** -54
@@ -107,8 +112,10 @@ def spread_starts(points: DataFrame, most: int, restarts: int, seed: int) -> lis
                 yield pa.RecordBatch.from_pylist([dict(zip(("restart", "key", "x"), row)) for row in rows], pa.schema(
                     [("restart", pa.int32()), ("key", pa.float64()), ("x", pa.list_(pa.float64()))]))
 
-        drawn = points.mapInArrow(draw, "restart int, key double, x array<double>").groupBy("restart").agg(F.min(F.struct("key", "x"))["x"].alias("x"))
-        found = {row.restart: row.x for row in drawn.collect()}
+        drawn = points.mapInArrow(draw, "restart int, key double, x array<double>")
+        if points.rdd.getNumPartitions() > FEW_TASKS:
+            drawn = drawn.groupBy("restart").agg(F.min(F.struct("key", "x")).alias("d")).select("restart", "d.*")
+        found = {row.restart: row.x for row in sorted(drawn.collect(), key=lambda row: (row.key, row.x), reverse=True)}
         if not found:
             break
         starts = [np.vstack([chosen, found[r]]) if r in found else chosen for r, chosen in enumerate(starts)]
@@ -123,6 +130,7 @@ def _lloyd(points: DataFrame, centers: dict[tuple[int, int], np.ndarray], max_it
     """
     done: dict[tuple[int, int], tuple[np.ndarray, float]] = {}
     state: dict[tuple[int, int], list] = {fit: [] for fit in centers}
+    tasks = points.rdd.getNumPartitions()
     for turn in range(max_iter):
         open_fits = [(fit, centers[fit]) for fit in state if fit not in done]
         if not open_fits:
@@ -140,15 +148,17 @@ def _lloyd(points: DataFrame, centers: dict[tuple[int, int], np.ndarray], max_it
                     at += len(c)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), *map(pa.array, total.T.copy())], ["place", "n", *SCALED])
 
-        schema = ", ".join(["place int", "n long", *(f"{c} long" for c in SCALED)])
-        rows = points.mapInArrow(sums, schema).groupBy("place").agg(
-            F.sum("n").alias("n"), *[F.sum(F.col(c).cast("decimal(19,0)")).alias(c) for c in SCALED]).collect()
-        found, at = {row.place: row for row in rows}, 0
+        parts = points.mapInArrow(sums, ", ".join(["place int", "n long", *(f"{c} long" for c in SCALED)]))
+        if tasks > FEW_TASKS:
+            parts = parts.groupBy("place").agg(F.sum("n").alias("n"), *[F.sum(F.col(c).cast("decimal(19,0)")).alias(c) for c in SCALED])
+        found, at = defaultdict(lambda: [0] * (1 + len(SCALED))), 0
+        for place, *values in parts.collect():
+            found[place] = [a + int(b) for a, b in zip(found[place], values)]
         for fit, old in open_fits:
             own = [found[at + i] for i in range(len(old))]
             at += len(old)
-            means = np.array([[float(row[c]) / STEPS / row.n for c in SCALED] if row.n else center for row, center in zip(own, old)])
-            gain = float(sum(row.n * (mean ** 2).sum() for row, mean in zip(own, means)))
+            means = np.array([[value / n / STEPS for value in total] if n else center for (n, *total), center in zip(own, old)])
+            gain = float(sum(n * (mean ** 2).sum() for (n, *_), mean in zip(own, means)))
             if own == state[fit] or turn == max_iter - 1:
                 done[fit] = means, gain
             state[fit], centers[fit] = own, means
@@ -165,8 +175,8 @@ def fit_each(scaled: DataFrame, ks: Iterable[int], restarts: int = 10, max_iter:
     ks = sorted(set(ks))
     if not ks:
         return {}
-    codes = scaled.select(F.xxhash64("customer_id").alias("code"), *SCALED)
-    points = stored(codes.repartition(partitions, "code") if partitions else codes, "points").persist()
+    points = stored(scaled.select(F.xxhash64("customer_id").alias("code"), *SCALED), "points")
+    points = points.repartition(partitions or points.count() // ROWS_PER_PARTITION + 1, "code").persist()
     try:
         starts = spread_starts(points, ks[-1], restarts, seed)
         if not len(starts[0]):

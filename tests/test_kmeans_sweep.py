@@ -84,6 +84,14 @@ def test_draws_follow_the_squared_distance(spark):
     assert 850 < len(after) < 1150 and 0.86 < np.mean(np.array(after) == 3.0) < 0.94
 
 
+def test_sums_of_many_tasks_are_added_on_the_cluster(scaled, monkeypatch):
+    direct = clustering.fit_each(scaled, [3, 4], restarts=2, partitions=3)
+    monkeypatch.setattr(clustering, "FEW_TASKS", 1)
+    shuffled = clustering.fit_each(scaled, [3, 4], restarts=2, partitions=3)
+    for k, fit in direct.items():
+        assert fit.inertia == pytest.approx(shuffled[k].inertia) and fit.seed == shuffled[k].seed
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     same = spark.createDataFrame([(i, float(i % 2), 0.0, 0.0) for i in range(9)], SCHEMA)
     fit = clustering.fit_kmeans(same, k=4, restarts=2)
