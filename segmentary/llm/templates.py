@@ -16,6 +16,8 @@ from .common import let, read, stored
 FIELD = "*"
 #: From this many tokens on, two similar lines are enough for a template; fewer tokens may agree by chance.
 LONG = 10
+#: A line of fewer tokens is long as well from this many characters on; some scripts have no spaces.
+LONG_CHARS = 60
 #: Lengths of the stretches that lines are compared by, in parts of a line. Longer ones bring fewer unrelated lines together.
 SPANS = (1, 2, 4)
 
@@ -35,11 +37,12 @@ def _tokens(line: Column) -> Column:
 
 
 def parse_lines(docs: DataFrame, depth: int, text: str, key: str) -> DataFrame:
-    """Each document's distinct lines that have a token: ``key``, ``line`` (a hash), ``tokens`` and tree ``leaf``."""
+    """Each document's distinct lines that have a token: ``key``, ``line`` (a hash), ``tokens``, tree ``leaf`` and whether it is ``long``."""
     lines = docs.select(F.col(key).alias("key"), F.explode(F.array_distinct(_lines(F.col(text)))).alias("line"))
     parsed = lines.select("key", F.xxhash64("line").alias("line"), _tokens(F.col("line")).alias("tokens")).where("tokens <> ''")
     count = F.length("tokens") - F.length(F.replace("tokens", F.lit(" "), F.lit("")))
-    return parsed.withColumn("leaf", F.xxhash64(count, F.substring_index("tokens", " ", depth))).withColumn("own", F.xxhash64("tokens"))
+    return parsed.withColumn("leaf", F.xxhash64(count, F.substring_index("tokens", " ", depth))).withColumn(
+        "own", F.xxhash64("tokens")).withColumn("long", (count + 1 >= LONG) | (F.length("tokens") >= LONG_CHARS))
 
 
 def _stretches(tokens: Column, depth: int, similarity: float) -> Column:
@@ -84,20 +87,23 @@ def leaf_templates(lines: DataFrame, depth: int, similarity: float) -> DataFrame
     return joined.groupBy("own").agg(F.max_by("leader", F.struct("n", "leader")).alias("template"))
 
 
-def drop_recurring_lines(docs: DataFrame, depth: int = 3, similarity: float = 0.7, min_documents: int = 2, text: str = "text",
-                         key: str = "doc_id") -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, depth: int = 3, similarity: float = 0.7, min_documents: int = 2, min_short: int = 10,
+                         text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, the remaining ``text`` and ``n_dropped`` lines for every row of ``docs``.
 
-    A template is recurring if lines of at least ``min_documents`` documents follow it. Its lines stay in the document with
-    the smallest key and are dropped from all others. Blank lines stay. A null text stays null. Rows
+    A template is recurring if lines of at least ``min_documents`` documents follow it, or of ``min_short`` if its lines have
+    fewer than ten words: short lines, such as a closing brace or a word of thanks, also meet by chance. Its lines stay in the
+    document with the smallest key and are dropped from all others. Blank lines stay. A null text stays null. Rows
     with a null key are left as they are; rows that share a key count as one document.
     """
     lines = stored(parse_lines(docs.where(F.col(key).isNotNull()), depth, text, key), "lines", compression="zstd")
     shared = leaf_templates(lines, depth, similarity)
-    named = lines.select("key", "line", "own").join(shared, "own", "left").select("key", "line", F.coalesce("template", "own").alias("template"))
+    named = lines.select("key", "line", "own", "long").join(shared, "own", "left").select("key", "line", "long", F.coalesce("template", "own").alias("template"))
     named = stored(named, "templates")
-    found = named.groupBy("template", "key").agg(F.lit(1).alias("n")).groupBy("template").agg(F.sum("n").alias("n"), F.min("key").alias("first"))
-    dropped = (named.join(found.where(F.col("n") >= min_documents), "template").where("key <> first")
+    found = named.groupBy("template", "key").agg(F.max("long").alias("long")).groupBy("template").agg(
+        F.count("*").alias("n"), F.max("long").alias("long"), F.min("key").alias("first"))
+    recurring = found.where(F.col("n") >= F.when(F.col("long"), min_documents).otherwise(min_short)).select("template", "first")
+    dropped = (named.join(recurring, "template").where("key <> first")
                .groupBy("key").agg(F.collect_set("line").alias("dropped")))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(dropped, "key", "left")
     left = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
@@ -107,5 +113,5 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, similarity: float = 0.
 
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs in two or more documents."""
+    """Every document without the lines whose template recurs in other documents."""
     return drop_recurring_lines(read(spark, data_dir, "documents"))
