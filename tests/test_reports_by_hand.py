@@ -69,11 +69,11 @@ def test_csv_with_quotes_commas_and_line_breaks(spark, tmp_path):
     path = tmp_path / "upload.csv"
     path.write_text(f"member,date,product,items,at,file\n7,{text},3,2.5,2023-02-05T10:00:00.000000,a.csv\n8,NA,,1,2023-02-05T10:00:00.000000,a.csv\n")
     scan = csv_io.read_purchase_csv(spark, str(path))
-    rows = scan.rows.collect()
+    rows = scan.rows.orderBy("customer_id").collect()
     assert [r[1] for r in rows] == ['5-2-2023 "late", till 2\nsecond line', None] and scan.malformed.count() == 0
     again = str(tmp_path / "again")
     csv_io.write_csv_table(scan.rows, again)
-    assert csv_io.read_purchase_csv(spark, again).rows.collect() == rows
+    assert csv_io.read_purchase_csv(spark, again).rows.orderBy("customer_id").collect() == rows
 
 
 def test_no_valid_date_fails_when_counted(spark):
