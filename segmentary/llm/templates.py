@@ -74,7 +74,9 @@ def leaf_templates(lines: DataFrame, depth: int, similarity: float) -> DataFrame
     """
     lines = lines.where(F.col("tokens").rlike(r"\p{L}"))
     several = lines.groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a <> b").select("leaf")
-    texts = stored(lines.join(several, "leaf").groupBy("leaf", "own").agg(F.first("tokens").alias("tokens")), "leaves")
+    # Repeats go before the join, so that a line found everywhere reaches the leaf once.
+    distinct = lines.groupBy("leaf", "own").agg(F.first("tokens").alias("tokens"))
+    texts = stored(distinct.join(several, "leaf").select("leaf", "own", "tokens"), "leaves")
     stretches = texts.select("leaf", "own", F.explode(_stretches(F.col("tokens"), depth, similarity)).alias("stretch"))
     leaders = stretches.groupBy("leaf", "stretch").agg(F.min("own").alias("leader"), F.max("own").alias("last")).where("leader <> last")
     pairs = stretches.join(leaders, ["leaf", "stretch"]).where("own <> leader").select("own", "leader").distinct()

@@ -8,6 +8,7 @@ before it: a running maximum over the blocks of a file, which have one row each.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,16 @@ from pyspark.sql import functions as F
 from .common import stored
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading by the path that Spark lists it under, in which no character is escaped."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem().open_input_file("/" + rest.lstrip("/"))
+    # Spark's names for an object store, s3a and s3n, are s3 to Arrow.
+    system, name = fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + ":" + quote(rest, safe="/:@"))
+    return system.open_input_file(name)
+
+
 def find_ends(tokens: np.ndarray, separator: int, first: int, last: bool) -> np.ndarray:
     """Positions in the file at which documents end. ``first`` is the block's place in the file.
 
@@ -45,8 +56,7 @@ def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2,
             for row in batch.to_pylist():
                 if row["length"] % width:
                     raise ValueError(f"{row['file']} doesn't hold whole tokens of {width} bytes")
-                system, name = fs.FileSystem.from_uri(row["file"].replace("file:/", "file:///", 1) if "://" not in row["file"] else row["file"])
-                with system.open_input_file(name) as file:
+                with open_file(row["file"]) as file:
                     tokens = np.frombuffer(file.read_at(min(step, row["length"] - row["start"]), row["start"]), f"<u{width}")
                 ends = find_ends(tokens, separator, row["start"] // width, row["start"] + step >= row["length"])
                 yield pa.RecordBatch.from_pylist([{"file": row["file"], "start": row["start"], "ends": ends}], schema=out)
