@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (cleaning, clustering, evaluation, features, history, offers, playbook as pb, profiling, reports,
+from ..operators import (baskets, cleaning, clustering, evaluation, features, history, offers, playbook as pb, profiling, reports,
                          rfm as rfm_ops, rules, scoring, silhouette, stats)
 from ..session import stored, work_path
 from ..sources import csv as csv_io
@@ -266,6 +266,16 @@ def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.cross_sell_offers(Inputs(spark, data_dir).clean)
 
 
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products often bought together on one receipt, as rules with confidence and lift, for bundles and shelf placement."""
+    return baskets.basket_rules(baskets.baskets(Inputs(spark, data_dir).clean))
+
+
+def repurchase_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each customer will need a product again, from the rhythm of past purchases."""
+    return baskets.repurchase_reminders(Inputs(spark, data_dir).clean)
+
+
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` labelled customers by customer id (a top-n, not a sample)."""
     return Inputs(spark, data_dir).labeled.orderBy("customer_id").limit(n)
