@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (baskets, cleaning, clustering, evaluation, features, history, offers, playbook as pb, profiling, reports,
-                         rfm as rfm_ops, rules, scoring, silhouette, stats)
+from ..operators import (baskets, cleaning, clustering, evaluation, features, forecast, history, offers, playbook as pb,
+                         profiling, reports, rfm as rfm_ops, rules, scoring, silhouette, stats)
 from ..session import stored, work_path
 from ..sources import csv as csv_io
 from . import side, workflows
@@ -596,6 +596,21 @@ def kmeans_predict_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflows.predict_new_customers(train, new)[0]
 
 
+def return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer of the first 33 months is to buy again in the next three, so that win-back offers go where they matter.
+
+    The fitted model is saved below the checkpoint folder to score customers later, and its quality on a period that it
+    wasn't fitted to is recorded.
+    """
+    as_of = dt.date(2024, 9, 30)
+    found = forecast.forecast_returns(Inputs(spark, data_dir, REPORT_FROM, as_of).clean, as_of)
+    if found.model:
+        found.model.save(f"{_out_dir(spark, 'return-forecast')}/model")
+    if found.quality:
+        side.record_table(spark, "return_forecast", "quality", found.quality)
+    return found.customers
+
+
 def segment_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, active customers and lines of each current segment over the reporting period."""
     i = Inputs(spark, data_dir)
