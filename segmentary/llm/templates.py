@@ -75,7 +75,8 @@ def leaf_templates(lines: DataFrame, depth: int, similarity: float) -> DataFrame
     lines = lines.where(F.col("tokens").rlike(r"\p{L}"))
     several = stored(lines.groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a <> b").select("leaf"), "several")
     # Grouped by line, not by leaf, so that Spark may split a leaf that holds a line found everywhere.
-    texts = stored(lines.join(several, "leaf").groupBy("own").agg(F.first("leaf").alias("leaf"), F.first("tokens").alias("tokens")), "leaves")
+    # The leaves grow with the corpus, so they are merged at every size and never sent to all executors.
+    texts = stored(lines.join(several.hint("merge"), "leaf").groupBy("own").agg(F.first("leaf").alias("leaf"), F.first("tokens").alias("tokens")), "leaves")
     stretches = texts.select("leaf", "own", F.explode(_stretches(F.col("tokens"), depth, similarity)).alias("stretch"))
     leaders = stretches.groupBy("leaf", "stretch").agg(F.min("own").alias("leader"), F.max("own").alias("last")).where("leader <> last")
     pairs = stretches.join(leaders, ["leaf", "stretch"]).where("own <> leader").select("own", "leader").distinct()
