@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import stored, work_path
 from .cleaning import as_date
 
 #: Purchase days are counted over this many last days each.
@@ -63,6 +64,16 @@ def rhythm_features(days: DataFrame, as_of: dt.date) -> DataFrame:
         "customer_id", "days", "recency", "features")
 
 
+def fit_returns(examples: DataFrame) -> LogisticRegressionModel:
+    """The model as read back from the shared folder.
+
+    A model fresh from its fit holds on to the session, which tasks can't take along once the session has observed a query.
+    """
+    path = work_path(examples.sparkSession, "models", f"returns-{uuid.uuid4().hex[:12]}")
+    LogisticRegression(labelCol="returned", regParam=1e-4).fit(examples).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def predict_return(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """``rows`` with ``return_probability``; for any customers with ``rhythm_features``."""
     return model.transform(rows).withColumn("return_probability", vector_to_array("probability")[1]).drop(
@@ -95,10 +106,9 @@ def forecast_returns(clean: DataFrame, as_of, months: int = 3, periods: int = 4)
         rows = rhythm_features(days, start).select("recency", "features", came_back.alias("returned"), F.lit(number).alias("period"))
         examples = rows if examples is None else examples.unionByName(rows)
     examples = stored(examples, "return-examples")
-    learner = LogisticRegression(labelCol="returned", regParam=1e-4)
     current, earlier, latest = rhythm_features(days, as_of), examples.filter("period > 0"), examples.filter("period = 0")
     if examples.isEmpty():
         return ReturnForecast(current.select("customer_id", F.lit(0.5).alias("return_probability")), None, None)
-    quality = None if earlier.isEmpty() else _quality(predict_return(learner.fit(earlier), latest))
-    model = learner.fit(examples)
+    quality = None if earlier.isEmpty() else _quality(predict_return(fit_returns(earlier), latest))
+    model = fit_returns(examples)
     return ReturnForecast(predict_return(model, current).select("customer_id", "return_probability"), quality, model)

@@ -6,6 +6,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from segmentary.operators import campaigns, forecast
 from segmentary.plans.jobs import Inputs
@@ -46,3 +48,13 @@ def test_forecast_without_a_past(spark):
     assert forecast.forecast_returns(spark.createDataFrame([], schema), "2024-09-30").customers.count() == 0
     new = forecast.forecast_returns(spark.createDataFrame([(1, dt.date(2024, 9, 15)), (2, dt.date(2024, 10, 2))], schema), "2024-09-30")
     assert [tuple(r) for r in new.customers.collect()] == [(1, 0.5)] and new.model is None
+
+
+def test_forecast_after_an_observed_query(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    days = [(i, dt.date(2024, 1, 1) + dt.timedelta(days=30 * n + i)) for i in range(1, 9) for n in range(9 if i % 2 else 3)]
+    found = forecast.forecast_returns(spark.createDataFrame(days, "customer_id long, order_date date"), "2024-09-30")
+    chance = {r.customer_id: r.return_probability for r in found.customers.collect()}
+    assert min(chance[i] for i in (1, 3, 5, 7)) > max(chance[i] for i in (2, 4, 6, 8))
