@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from .common import SLICE_BYTES, read, stored, text_bytes, text_slices
 from .words import ALPHANUMERIC, LOWER, find_words, word_keys
 
+#: A writer holds a row group in memory. Segments are large rows, so its size is checked at each of them, not at every hundredth.
+ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 #: Words of test items that are broadcast and searched at a time, and candidates checked at a time.
 ITEM_WORDS, CANDIDATES = 200_000, 1 << 20
 
@@ -48,7 +50,7 @@ def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id", segmen
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
         run, f"keys array<{kind}>, starts array<int>, terms array<long>, term_starts array<int>, positions array<int>")
-    return stored(rows.withColumn("segment", F.expr("uuid()")), "postings", **{"parquet.block.size": 8 << 20})
+    return stored(rows.withColumn("segment", F.expr("uuid()")), "postings", **ROW_GROUPS)
 
 
 class Phrases(NamedTuple):
