@@ -122,6 +122,24 @@ def test_sampled_silhouette_is_close(spark):
     assert abs(got["silhouette"] - _brute_silhouette(x, labels)) < 0.03
 
 
+def test_sums_over_far_blocks_are_interpolated(spark):
+    rng = np.random.default_rng(3)
+    corners = np.array([[i & 1, i >> 1 & 1, i >> 2] for i in range(8)]) * 3.0
+    x = np.vstack([c + rng.random((600, 3)) for c in corners])
+    labels = np.repeat([0, 1, 2, 0, 1, 2, 0, 1], 600)
+    df = spark.createDataFrame([(i, *map(float, p), int(g)) for i, (p, g) in enumerate(zip(x, labels))],
+                               ["_aid", *silhouette.SCALED, "g"]).withColumn("g", F.col("g").cast("int"))
+    blocks = silhouette._blocks(df, ["g"], len(x), 600)
+    sums = silhouette._group_sums(blocks, blocks, len(x), [3]).agg(F.count("near").alias("near"), F.count("far").alias("far")).first()
+    assert (blocks.count(), sums.near, sums.far) == (8, 8, 8)
+    got = silhouette.silhouettes(df.withColumnRenamed("_aid", "customer_id").drop("g"), df.select(F.col("_aid").alias("customer_id"), "g"), ["g"], block=600)
+    distances = np.vstack([np.sqrt(((p - x) ** 2).sum(1)) @ np.eye(3)[labels] for p in x])
+    size, rows = np.bincount(labels), np.arange(len(x))
+    own, mean = distances[rows, labels] / (size[labels] - 1), distances / size
+    mean[rows, labels] = np.inf
+    assert got.first().silhouette == pytest.approx(np.mean((mean.min(1) - own) / np.maximum(mean.min(1), own)), abs=1e-8)
+
+
 def test_single_group_scores_zero(spark):
     _, _, df = _points(spark)
     one = df.withColumn("g", F.lit("x"))
