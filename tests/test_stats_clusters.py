@@ -140,6 +140,17 @@ def test_sums_over_far_blocks_are_interpolated(spark):
     assert got.first().silhouette == pytest.approx(np.mean((mean.min(1) - own) / np.maximum(mean.min(1), own)), abs=1e-8)
 
 
+def test_sums_of_a_block_are_complete_in_one_row(spark, monkeypatch):
+    # However many customers there are, the sums of a block are not spread over rows that would have to be shuffled.
+    monkeypatch.setattr(silhouette, "PART", 100)
+    rng = np.random.default_rng(5)
+    x = rng.random((1000, 3))
+    df = spark.createDataFrame([(i, *map(float, p), i % 2) for i, p in enumerate(x)], ["_aid", *silhouette.SCALED, "g"]).withColumn("g", F.col("g").cast("int"))
+    blocks = silhouette._blocks(df, ["g"], len(x), 200)
+    sums = silhouette._group_sums(blocks, blocks, len(x), [2])
+    assert sums.count() == sums.select("block").distinct().count() == blocks.count() > 1
+
+
 def test_single_group_scores_zero(spark):
     _, _, df = _points(spark)
     one = df.withColumn("g", F.lit("x"))
