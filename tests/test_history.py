@@ -1,12 +1,14 @@
 """Migration, month-end snapshots and the data-quality report against plain SQL of the same results."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
-from segmentary.operators import history
+from segmentary.operators import history, profiling
 from segmentary.plans import jobs
 from segmentary.plans import reference_sql as sql
+from segmentary.sources import tables
 
 from .compare import assert_same
 
@@ -19,6 +21,17 @@ def test_history_and_quality(spark, request, folder):
     assert_same(jobs.data_quality_report(spark, data_dir), data_dir, sql.DATA_QUALITY_SQL)
 
 
+def test_repeated_rows_are_counted_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "LINES_PER_TASK", 10)
+    lines = spark.range(300).selectExpr("id % 200 AS member", "'1-2-2023' AS day", "id % 2 AS product", "CAST(1 AS DECIMAL(12,3)) AS items",
+                                        "TIMESTAMP '2023-02-01 00:00:00' AS received_at", "'till' AS source_file")
+    catalogue = spark.createDataFrame([(1, "Tea", Decimal(2), "Drinks")], tables.CATALOGUE_SCHEMA)
+    report = profiling.data_quality_report(lines, catalogue, "2023-01-01", "2023-12-31")
+    assert ", 31), REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
+    found = {r.check_name: r.value for r in report.collect() if r.table_name == "purchases"}
+    assert (found["rows"], found["repeated_rows"], found["clean_lines"], found["unknown_product"]) == (300, 100, 150, 150)
+
+
 def test_segment_history(spark, odd):
     assert_same(jobs.segment_history(spark, odd), odd, sql.SEGMENT_HISTORY_SQL)
 
