@@ -66,6 +66,23 @@ def test_sweep_reports_inertia_and_silhouette(scaled, x):
         assert r.inertia == pytest.approx(fits[r.k].inertia) and r.silhouette == pytest.approx(plain_silhouette(x, labels))
 
 
+def test_clusters_of_all_fits_are_found_without_joins(spark, scaled, monkeypatch):
+    fits, given = {}, []
+    for k in (2, 3, 4):
+        centroids = clustering.centroids_frame(spark, [(3.0 * i, 1.0, float(i)) for i in range(k)])
+        fits[k] = clustering.KMeansFit(centroids, clustering.assign(scaled, centroids), 0.0, 1, 1)
+
+    def judge(points, labels, names, mode):
+        given.append(labels)
+        return spark.createDataFrame([(name, 0.5) for name in names], "labeling string, silhouette double")
+
+    monkeypatch.setattr(evaluation, "silhouettes", judge)
+    assert evaluation.sweep_table(scaled, fits).count() == 3
+    assert "Join" not in given[0]._jdf.queryExecution().toString()
+    for k, fit in fits.items():
+        assert given[0].select("customer_id", f"k{k}").exceptAll(fit.assignments.select("customer_id", "cluster")).count() == 0
+
+
 def test_starts_repeat_under_any_partitioning_and_spread(scaled):
     points = scaled.selectExpr("xxhash64(customer_id) as code", *SCALED)
     starts = [clustering.spread_starts(points.repartition(n), 6, 4, seed=9) for n in (1, 5)]
