@@ -26,6 +26,19 @@ def _name(items: Column) -> Column:
     return F.array_join(F.array_sort(items).cast("array<string>"), "+")
 
 
+def _narrowed(receipts: DataFrame, frequent: list, needed: int) -> DataFrame:
+    """Receipts with two or more products that are in frequent pairs, and only these products.
+
+    All pairs of a frequent set are frequent, so every such set keeps all its receipts. Most receipts don't matter for any set.
+    """
+    def cut(products: list) -> DataFrame:
+        return receipts.select(F.filter("items", lambda item: item.isin(products)).alias("items")).filter(F.size("items") > 1)
+
+    pairs = cut(frequent).select("items", F.explode("items").alias("a")).select(
+        "a", F.explode(F.filter("items", lambda item: item > F.col("a"))).alias("b")).groupBy("a", "b").count().filter(F.col("count") >= needed)
+    return cut([r["item"] for r in pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().collect()])
+
+
 def basket_rules(receipts: DataFrame, min_support: str = "0.001", min_confidence: str = "0.1") -> DataFrame:
     """Rules "who buys the antecedent also buys the consequent", from sets of two or more products of any size.
 
@@ -36,15 +49,19 @@ def basket_rules(receipts: DataFrame, min_support: str = "0.001", min_confidence
     receipts = stored(receipts, "baskets")
     total = receipts.count()
     support, confidence = Fraction(min_support), Fraction(min_confidence)
-    # Half a receipt less than needed, so that no rounding in the product with the total can raise the limit.
     needed = max(1, math.ceil(support * total))
-    model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / max(total, 1)).fit(receipts)
-    found = stored(model.freqItemsets.select("items", _name(F.col("items")).alias("name"), F.col("freq").alias("baskets")), "frequent-sets")
+    alone = stored(receipts.select(F.explode("items").alias("consequent")).groupBy("consequent").agg(
+        F.count("*").alias("_alone")).filter(F.col("_alone") >= needed), "frequent-products")
+    narrowed = stored(_narrowed(receipts, [r["consequent"] for r in alone.collect()], needed), "narrowed-baskets")
+    # Half a receipt less than needed, so that no rounding in the product with their number can raise the limit.
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(narrowed.count(), 1))).fit(narrowed)
+    sets = model.freqItemsets.filter((F.size("items") > 1) & (F.col("freq") >= needed)).select("items", F.col("freq").alias("baskets"))
+    found = stored(sets.unionByName(alone.select(F.array("consequent").alias("items"), F.col("_alone").alias("baskets"))).select(
+        "items", _name(F.col("items")).alias("name"), "baskets"), "frequent-sets")
     rules = found.filter(F.size("items") > 1).select("items", "baskets", F.explode("items").alias("consequent")).select(
         _name(F.array_remove("items", F.col("consequent"))).alias("antecedent"), "consequent", "baskets")
     # Every part of a frequent set is frequent, so both joins find all their rows.
     before = found.select(F.col("name").alias("antecedent"), F.col("baskets").alias("_before"))
-    alone = found.filter(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("baskets").alias("_alone"))
     share = F.col("baskets") / F.col("_before")
     return (rules.join(before, "antecedent").join(alone, "consequent")
             .filter(F.col("baskets") * confidence.denominator >= F.col("_before") * confidence.numerator)

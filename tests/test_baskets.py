@@ -36,6 +36,14 @@ def test_rules_of_all_sizes_equal_brute_force(spark):
         assert (r.confidence, r.lift) == pytest.approx(expected[r.antecedent, r.consequent][1:])
 
 
+def test_only_products_in_frequent_pairs_are_searched(spark):
+    receipts = [[1, 2], [1, 2, 3], [1, 3, 4], [2, 4], [3], [4]]
+    df = spark.createDataFrame([(r,) for r in receipts], "items array<long>")
+    assert sorted(sorted(r["items"]) for r in baskets._narrowed(df, [1, 2, 3], 2).collect()) == [[1, 2], [1, 2, 3], [1, 3]]
+    assert baskets._narrowed(df, [1, 2, 3, 4], 3).count() == 0
+    assert baskets.basket_rules(df, "0.5").count() == 0
+
+
 def test_reminders_by_hand(spark):
     day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
     bought = {(1, 5): [0, 10, 10, 15], (1, 6): [0, 3], (2, 5): [0, 1, 3, 30], (None, 5): [0, 1, 2]}
