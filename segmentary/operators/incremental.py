@@ -27,6 +27,17 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found or [])
 
 
+def batch_totals(lines: DataFrame) -> DataFrame:
+    """Latest day, distinct days and money total of each customer in each batch.
+
+    Lines are summed per day first, so that few rows are left when days are put into arrays.
+    """
+    daily = lines.groupBy("batch_id", "customer_id", "order_date").agg(F.sum("amount").alias("amount"))
+    return daily.groupBy("batch_id", "customer_id").agg(
+        F.max("order_date").alias("last_date"), F.collect_list("order_date").alias("days"),
+        F.sum("amount").cast("decimal(38,7)").alias("amount"))
+
+
 class RfmState:
     """RFM state under ``root`` (a folder on shared storage), with one writer at a time."""
 
@@ -49,9 +60,7 @@ class RfmState:
         """
         number = self.merges + 1
         new = lines.filter(F.col("customer_id").isNotNull() & ~F.col("batch_id").isin(sorted(self.merged)))
-        new.groupBy("batch_id", "customer_id").agg(
-            F.max("order_date").alias("last_date"), F.collect_set("order_date").alias("days"),
-            F.sum("amount").cast("decimal(38,7)").alias("amount")).write.mode("overwrite").parquet(self._path("totals", number))
+        batch_totals(new).write.mode("overwrite").parquet(self._path("totals", number))
         ids = {r["batch_id"] for r in
                self.spark.read.parquet(self._path("totals", number)).select("batch_id").distinct().collect()}
         if not ids:

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from segmentary.operators import cleaning, rfm as rfm_ops
-from segmentary.operators.incremental import RfmState
+from segmentary.operators.incremental import RfmState, batch_totals
 from segmentary.plans import jobs
 from segmentary.plans import reference_sql as sql
 from segmentary.sources import csv as csv_io
@@ -107,6 +107,15 @@ def test_incremental_state_matches_batch(spark, scratch, sf0001):
     assert_same(resumed.read(), sf0001, sql.RFM_STATE_SQL)
 
 
+def test_batch_totals_sum_days_before_listing_them(spark):
+    day, later = dt.date(2024, 1, 5), dt.date(2024, 2, 1)
+    rows = [("a", 1, day, Decimal(2)), ("a", 1, day, Decimal(3)), ("a", 1, later, Decimal(1)), ("b", 1, day, Decimal(4))]
+    totals = batch_totals(spark.createDataFrame(rows, "batch_id string, customer_id long, order_date date, amount decimal(27,7)"))
+    assert sorted((r.batch_id, r.last_date, sorted(r.days), r.amount) for r in totals.collect()) == [
+        ("a", later, [day, later], 6), ("b", day, [day], 4)]
+    assert "collect_set" not in totals._jdf.queryExecution().toString()
+
+
 def _purchases(spark, rows, path):
     """Made-up purchase lines of product 1: ``(customer, date text, received at)``."""
     lines = [(customer, day, 1, Decimal(2), dt.datetime.fromisoformat(at + "+00:00"), "till") for customer, day, at in rows]
